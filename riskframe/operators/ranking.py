@@ -28,10 +28,13 @@ def cumulative(
     sums: Sequence[str],
     descending: bool = False,
     n_buckets: int = DEFAULT_BUCKETS,
+    with_next: bool = False,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<c>`` of ``sums`` over ``order`` within each group.
 
     ``df`` should hold one row per ``(group, order)`` value; ties are summed beforehand.
+    With ``with_next`` (ascending order only) also ``next_<order>``: the group's next
+    larger value, null on its last row.
     """
     g = _group_cols(group)
     key = g if g else ["_all"]
@@ -43,17 +46,27 @@ def cumulative(
     tagged = base.join(F.broadcast(bounds), key, "inner").withColumn(
         "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_o")))
     )
-    totals = tagged.groupBy(*key, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(*key, "_bucket").agg(
+        F.min("_o").alias("_bmin"), *[F.sum(c).alias(f"_t_{c}") for c in sums]
+    )
+    by_bucket = Window.partitionBy(*key).orderBy("_bucket")
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *key, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums]
+        *key,
+        "_bucket",
+        F.lead("_bmin").over(by_bucket).alias("_next_bmin"),
+        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
     )
     joined = tagged.join(F.broadcast(offsets), [*key, "_bucket"], "inner")
-    inside = Window.partitionBy(*key, "_bucket").orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy(*key, "_bucket").orderBy("_o")
+    inside = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    extra = []
+    if with_next:
+        extra.append(F.coalesce(F.lead("_o").over(ordered), F.col("_next_bmin")).alias(f"next_{order}"))
     out = joined.select(
-        "*", *[(F.sum(c).over(inside) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums]
+        "*", *[(F.sum(c).over(inside) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums], *extra
     )
-    drop = ["_o", "_bounds", "_bucket", *[f"_off_{c}" for c in sums]] + ([] if g else ["_all"])
+    drop = ["_o", "_bounds", "_bucket", "_next_bmin", *[f"_off_{c}" for c in sums]] + ([] if g else ["_all"])
     return out.drop(*drop)
 
 

@@ -73,3 +73,9 @@ def append(df: DataFrame, *parts: str, partition_by: list[str] | None = None) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def path_has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (for example an append-only log folder)."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))

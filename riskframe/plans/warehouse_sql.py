@@ -137,3 +137,103 @@ SELECT overall_status, count(*)::BIGINT AS n, count(*) FILTER (WHERE has_results
        min(start_date) AS first_start, max(start_date) AS last_start
 FROM trials GROUP BY overall_status
 """
+
+RAW_WITH_SPLIT_SQL = f"""
+SELECT *, CASE WHEN start_date < DATE '2020-01-01' THEN 'train'
+               WHEN start_date < DATE '2022-01-01' THEN 'calib' ELSE 'test' END AS split
+FROM ({RAW_FEATURES_SQL})
+"""
+
+LABEL_RATE_BY_PERIOD_SQL = f"""
+SELECT split, year(start_date)::INTEGER AS start_year, count(*)::BIGINT AS n, avg(label::INTEGER)::DOUBLE AS label_rate
+FROM ({RAW_WITH_SPLIT_SQL}) GROUP BY 1, 2
+"""
+
+CONDITION_VOCABULARY_SQL = f"""
+WITH c AS (
+  SELECT coalesce(condition_name, 'unknown') AS condition_name, count(*) AS n
+  FROM ({RAW_FEATURES_SQL}) WHERE start_date < DATE '2020-01-01' GROUP BY 1
+)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY n DESC, condition_name)::INTEGER AS rank, condition_name, n::BIGINT AS n FROM c
+) WHERE rank <= 20
+"""
+
+FROZEN_MEDIANS_SQL = f"""
+WITH r AS (SELECT * FROM ({RAW_FEATURES_SQL}) WHERE start_date < DATE '2020-01-01')
+SELECT 'num_primary_outcomes' AS column_name, median(num_primary_outcomes::DOUBLE)::DOUBLE AS median,
+       count(num_primary_outcomes)::BIGINT AS n_non_null FROM r
+UNION ALL SELECT 'num_sites', median(num_sites::DOUBLE), count(num_sites) FROM r
+UNION ALL SELECT 'sponsor_prior_termination_rate', median(sponsor_prior_termination_rate), count(sponsor_prior_termination_rate) FROM r
+"""
+
+IMPUTATION_COUNTS_SQL = f"""
+WITH r AS ({RAW_WITH_SPLIT_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT split, '{c}' AS column_name, '{rule}' AS rule, count(*)::BIGINT AS n_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_filled FROM r GROUP BY split"
+    for c, rule in (
+        ("has_dmc", "unknown"), ("allocation", "unknown"), ("masking", "unknown"), ("sponsor_class", "unknown"),
+        ("condition_name", "unknown"), ("sponsor_prior_trial_count", "zero"), ("num_primary_outcomes", "median"),
+        ("num_sites", "median"),
+    )
+)
+
+HINDSIGHT_GAP_SQL = f"""
+WITH raw AS ({RAW_FEATURES_SQL}),
+h AS (
+  SELECT a.nct_id,
+         coalesce(count(b.nct_id) FILTER (WHERE b.overall_status IN ('TERMINATED', 'WITHDRAWN', 'SUSPENDED'))
+                  / nullif(count(b.nct_id), 0), 0.0) AS hindsight_rate
+  FROM trials a LEFT JOIN trials b ON a.sponsor_key = b.sponsor_key AND b.start_date < a.start_date
+  GROUP BY a.nct_id
+)
+SELECT count(*)::BIGINT AS n, avg(r.sponsor_prior_termination_rate)::DOUBLE AS mean_pit_rate,
+       avg(h.hindsight_rate)::DOUBLE AS mean_hindsight_rate,
+       avg(CASE WHEN abs(h.hindsight_rate - r.sponsor_prior_termination_rate) > 1e-12 THEN 1.0 ELSE 0.0 END)::DOUBLE
+         AS share_changed
+FROM raw r JOIN h USING (nct_id)
+"""
+
+_PAYLOAD_OK = "payload IS NOT NULL AND json_valid(payload) AND regexp_matches(payload, '^[ \\t\\r\\n]*\\{')"
+_CSTRUCT = "$.protocolSection.statusModule.completionDateStruct"
+
+REGISTRY_COMPLETION_PARSE_SQL = f"""
+WITH p AS (
+  SELECT nct_id,
+         CASE WHEN payload IS NULL THEN 'null' WHEN {_PAYLOAD_OK} THEN 'ok' ELSE 'invalid' END AS parse_status,
+         CASE WHEN {_PAYLOAD_OK} AND json_type(json_extract(payload, '{_CSTRUCT}.type')) = 'VARCHAR'
+              THEN json_extract_string(payload, '{_CSTRUCT}.type') END AS completion_type,
+         CASE WHEN {_PAYLOAD_OK} AND json_type(json_extract(payload, '{_CSTRUCT}.date')) = 'VARCHAR'
+              THEN json_extract_string(payload, '{_CSTRUCT}.date') END AS completion_date_text
+  FROM registry_studies
+)
+SELECT nct_id, parse_status, completion_type, completion_date_text,
+       CASE WHEN regexp_full_match(completion_date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN try_strptime(completion_date_text, '%Y-%m-%d')::DATE
+            WHEN regexp_full_match(completion_date_text, '[0-9]{{4}}-[0-9]{{2}}')
+              THEN try_strptime(completion_date_text || '-01', '%Y-%m-%d')::DATE END AS completion_date
+FROM p
+"""
+
+REGISTRY_PAYLOAD_AUDIT_SQL = f"""
+WITH p AS ({REGISTRY_COMPLETION_PARSE_SQL}),
+ids AS (
+  SELECT nct_id, count(*) AS rows,
+         count(*) FILTER (WHERE parse_status = 'ok' AND completion_type = 'ACTUAL') AS actual
+  FROM p GROUP BY nct_id
+)
+SELECT (SELECT count(*) FROM p)::BIGINT AS n_rows,
+       (SELECT count(*) FROM ids)::BIGINT AS n_ids,
+       (SELECT count(*) FROM ids WHERE rows > 1)::BIGINT AS n_repeated_ids,
+       (SELECT count(*) FROM p WHERE parse_status = 'null')::BIGINT AS n_null_payload,
+       (SELECT count(*) FROM p WHERE parse_status = 'invalid')::BIGINT AS n_invalid,
+       (SELECT count(*) FROM p WHERE parse_status = 'ok' AND completion_type = 'ACTUAL')::BIGINT AS n_actual,
+       (SELECT count(*) FROM p WHERE parse_status = 'ok' AND completion_type = 'ESTIMATED')::BIGINT AS n_estimated,
+       (SELECT count(*) FROM p WHERE parse_status = 'ok'
+          AND coalesce(completion_type NOT IN ('ACTUAL', 'ESTIMATED'), true))::BIGINT AS n_other,
+       (SELECT count(*) FROM ids WHERE actual > 0 AND actual < rows)::BIGINT AS n_conflicting_ids,
+       (SELECT count(*) FROM ids WHERE nct_id NOT IN (SELECT nct_id FROM trials))::BIGINT AS n_orphan_ids,
+       (SELECT count(DISTINCT nct_id) FROM trials WHERE nct_id NOT IN (SELECT nct_id FROM ids))::BIGINT
+         AS n_trials_without_payload
+"""
