@@ -79,3 +79,9 @@ def path_has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists (for example an append-only log folder)."""
     hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write the ``_SUCCESS`` marker of a folder assembled from several writes."""
+    hpath, fs = _fs(spark, path + "/_SUCCESS")
+    fs.create(hpath, True).close()
