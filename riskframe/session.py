@@ -49,9 +49,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "riskframe", *[p.strip("/") for p in parts]])
 
 
+# Bumped whenever the layout or meaning of saved artefacts changes, so older ones are not reused.
+STORAGE_VERSION = "3"
+
+
 def digest(*values: object) -> str:
-    """Short stable digest of parameters, used to key reusable snapshots."""
-    text = "\x1f".join(str(v) for v in values)
+    """Short stable digest of parameters (and the storage version), used to key reusable artefacts."""
+    text = "\x1f".join(str(v) for v in (STORAGE_VERSION, *values))
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
