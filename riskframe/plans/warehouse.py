@@ -304,3 +304,38 @@ def registry_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the raw registry payloads."""
     w = Warehouse(spark, data_dir)
     return registry.payload_audit(w.registry_studies, w.trials)
+
+
+LEAK_SCAN_FEATURES = (*config.CATEGORICAL_FEATURES, config.CONDITION_FEATURE, "has_results")
+
+
+def target_leak_scan(spark: SparkSession, data_dir: str, as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Per categorical value: label rate given the value and the average precision of flagging by it alone.
+
+    A rule scores 1 for rows holding the value and 0 otherwise, so its average precision
+    has two steps: ``(p1 / P) * (p1 / n1)`` for the flagged rows and, when some rows are
+    not flagged, ``(p0 / P) * (P / n)`` for the rest.
+    """
+    built = prepare_training_build(spark, data_dir, as_of).built
+    entries = F.array(
+        *[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in LEAK_SCAN_FEATURES]
+    )
+    long = built.select(F.col("label"), F.inline(entries))
+    counts = long.groupBy("feature", "value").agg(
+        F.count("*").alias("n"), F.count_if(F.col("label")).alias("positives")
+    )
+    # One row per distinct value: the per-feature totals run over that small table.
+    per_feature = Window.partitionBy("feature")
+    total_n = F.sum("n").over(per_feature)
+    total_p = F.sum("positives").over(per_feature)
+    p1, n1 = F.col("positives"), F.col("n")
+    first = (p1 / total_p) * (p1 / n1)
+    rest = F.when(total_n > n1, ((total_p - p1) / total_p) * (total_p / total_n)).otherwise(F.lit(0.0))
+    return counts.select(
+        "feature",
+        "value",
+        F.col("n").cast("bigint"),
+        F.col("positives").cast("bigint"),
+        (p1 / n1).cast("double").alias("label_rate"),
+        F.when(total_p > 0, first + rest).cast("double").alias("rule_average_precision"),
+    )

@@ -237,3 +237,37 @@ SELECT (SELECT count(*) FROM p)::BIGINT AS n_rows,
        (SELECT count(DISTINCT nct_id) FROM trials WHERE nct_id NOT IN (SELECT nct_id FROM ids))::BIGINT
          AS n_trials_without_payload
 """
+
+# Built-row categorical values for the leak scan, computed from the raw rows: fills of
+# 'unknown', the tri-state committee flag and the train-vocabulary condition bucket.
+TARGET_LEAK_SCAN_SQL = f"""
+WITH r AS ({RAW_WITH_SPLIT_SQL}),
+v AS ({CONDITION_VOCABULARY_SQL}),
+b AS (
+  SELECT label, phase, coalesce(allocation, 'unknown') AS allocation, coalesce(masking, 'unknown') AS masking,
+         CASE WHEN has_dmc IS NULL THEN 'unknown' WHEN has_dmc THEN 'true' ELSE 'false' END AS has_dmc_str,
+         coalesce(sponsor_class, 'unknown') AS sponsor_class,
+         CASE WHEN coalesce(condition_name, 'unknown') IN (SELECT condition_name FROM v) THEN coalesce(condition_name, 'unknown')
+              WHEN condition_name IS NULL OR condition_name = 'unknown' THEN 'unknown' ELSE 'other' END AS condition_bucket,
+         CASE WHEN has_results THEN 'true' WHEN NOT has_results THEN 'false' END AS has_results
+  FROM r
+),
+l AS (
+  SELECT label, 'phase' AS feature, phase AS value FROM b UNION ALL
+  SELECT label, 'allocation', allocation FROM b UNION ALL
+  SELECT label, 'masking', masking FROM b UNION ALL
+  SELECT label, 'has_dmc_str', has_dmc_str FROM b UNION ALL
+  SELECT label, 'sponsor_class', sponsor_class FROM b UNION ALL
+  SELECT label, 'condition_bucket', condition_bucket FROM b UNION ALL
+  SELECT label, 'has_results', has_results FROM b
+),
+c AS (
+  SELECT feature, value, count(*) AS n, count(*) FILTER (WHERE label) AS positives FROM l GROUP BY feature, value
+),
+t AS (SELECT feature, sum(n) AS tn, sum(positives) AS tp FROM c GROUP BY feature)
+SELECT c.feature, c.value, c.n::BIGINT AS n, c.positives::BIGINT AS positives, (c.positives / c.n)::DOUBLE AS label_rate,
+       CASE WHEN t.tp > 0 THEN (c.positives / t.tp) * (c.positives / c.n)
+              + CASE WHEN t.tn > c.n THEN ((t.tp - c.positives) / t.tp) * (t.tp / t.tn) ELSE 0 END END::DOUBLE
+         AS rule_average_precision
+FROM c JOIN t USING (feature)
+"""

@@ -31,6 +31,7 @@ CASES = [
     ("hindsight_gap", W.hindsight_gap, WS.HINDSIGHT_GAP_SQL),
     ("registry_completion_parse", W.registry_completion_parse, WS.REGISTRY_COMPLETION_PARSE_SQL),
     ("registry_payload_audit", W.registry_payload_audit, WS.REGISTRY_PAYLOAD_AUDIT_SQL),
+    ("target_leak_scan", W.target_leak_scan, WS.TARGET_LEAK_SCAN_SQL),
 ]
 
 
