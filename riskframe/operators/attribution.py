@@ -172,3 +172,76 @@ def linear_attributions(
         ]
     )
     return rows.select(key, F.inline(entries))
+
+
+def _rollup_matrix(feature_names: Sequence[str], parents: Sequence[str]) -> tuple[list[str], np.ndarray]:
+    """Output names and a (features x outputs) 0/1 matrix summing one-hot parts into parents."""
+    out_names: list[str] = []
+    index = {}
+    for p in parents:
+        if p not in index:
+            index[p] = len(out_names)
+            out_names.append(p)
+    m = np.zeros((len(feature_names), len(out_names)))
+    for j, p in enumerate(parents):
+        m[j, index[p]] = 1.0
+    return out_names, m
+
+
+def top_contributors(
+    rows: DataFrame,
+    x_col: str,
+    key: str,
+    feature_names: Sequence[str],
+    parents: Sequence[str],
+    leaves: list[dict],
+    k: int = 5,
+    passthrough: Sequence[str] = (),
+) -> DataFrame:
+    """Per row: the ``k`` largest rolled-up attributions by magnitude (ties by name), computed in the task.
+
+    ``parents[j]`` names the reported feature of encoded input ``j`` (itself, or the parent
+    of a one-hot part).  ``passthrough`` columns (primitive types) ride along, so callers
+    stay map-only: no per-feature rows are shuffled and nothing is joined back.
+    """
+    from pyspark.sql.types import StructType
+
+    keep = [key, *[c for c in passthrough if c != key]]
+    out_names, roll = _rollup_matrix(feature_names, parents)
+    name_rank = np.argsort(np.argsort(np.array(out_names, dtype=object)))
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = np.vstack(batch[x_col].to_numpy()).astype(np.float64)
+            phi = explain_matrix(x, leaves) @ roll
+            tops = []
+            for row in phi:
+                order = np.lexsort((name_rank, -np.abs(row)))[:k]
+                tops.append([{"feature": out_names[i], "contribution": float(row[i])} for i in order])
+            out = batch[keep].copy()
+            out["top"] = tops
+            yield out
+
+    top_type = StructType.fromDDL("top array<struct<feature:string,contribution:double>>")
+    schema = StructType([*rows.select(*keep).schema.fields, *top_type.fields])
+    return rows.select(*keep, x_col).mapInPandas(explain, schema)
+
+
+def mean_abs_attribution(
+    rows: DataFrame, x_col: str, feature_names: Sequence[str], parents: Sequence[str], leaves: list[dict]
+) -> DataFrame:
+    """Mean absolute (rolled-up) attribution per feature; each task sends one partial sum per feature."""
+    out_names, roll = _rollup_matrix(feature_names, parents)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = np.vstack(batch[x_col].to_numpy()).astype(np.float64)
+            phi = explain_matrix(x, leaves) @ roll
+            yield pd.DataFrame({"feature": out_names, "abs_sum": np.abs(phi).sum(axis=0), "n": len(batch)})
+
+    sums = rows.select(x_col).mapInPandas(partial, "feature string, abs_sum double, n long")
+    return sums.groupBy("feature").agg((F.sum("abs_sum") / F.sum("n")).alias("mean_abs"))

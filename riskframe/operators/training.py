@@ -10,6 +10,7 @@ pool and Spark interleaves their jobs.
 from __future__ import annotations
 
 import json
+import logging
 import math
 import random
 from collections.abc import Callable
@@ -25,6 +26,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger(__name__)
+
 FAMILIES = ("logistic", "forest", "boosted", "leaf_budget")
 FEATURES_COL = "features_vec"
 LABEL_COL = "_y"
@@ -136,6 +139,17 @@ class Trial:
     params: dict
 
 
+def fit_cost(trial: Trial) -> float:
+    """Rough relative cost of one fit: boosting rounds times depth (trees are built in sequence)."""
+    p = trial.params
+    if trial.family in ("boosted", "leaf_budget"):
+        depth = p.get("max_depth") or math.ceil(math.log2(p["num_leaves"]))
+        return float(p["n_estimators"] * (depth + 2))
+    if trial.family == "forest":
+        return float(p["max_depth"])
+    return 1.0
+
+
 def plan_trials(families=FAMILIES, n_trials: int = 8, seed: int = 42) -> list[Trial]:
     trials = []
     for family in families:
@@ -148,8 +162,16 @@ def run_concurrently(tasks: list[Callable[[], object]], parallelism: int = 8) ->
     """Run independent Spark fits from a thread pool; results keep the task order."""
     if parallelism <= 1:
         return [t() for t in tasks]
+    done = [0]
+
+    def tracked(task):
+        out = task()
+        done[0] += 1
+        LOG.info("fit %d of %d done", done[0], len(tasks))
+        return out
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(tracked, t) for t in tasks]
         return [f.result() for f in futures]
 
 

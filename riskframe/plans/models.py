@@ -9,7 +9,6 @@ and parameter set rather than once per report.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -100,8 +99,16 @@ def _fold_bounds(n: int, n_folds: int = 5) -> list[tuple[int, int]]:
     return [(n - (n_folds - i) * m, m) for i in range(n_folds)]
 
 
+SEARCH_PARALLELISM = 24
+
+
 def run_search(
-    spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, parallelism: int = 8, families=training.FAMILIES
+    spark: SparkSession,
+    data_dir: str,
+    n_trials: int = 8,
+    seed: int = 42,
+    parallelism: int = SEARCH_PARALLELISM,
+    families=training.FAMILIES,
 ):
     """Fit every trial on every fold and on all train rows; returns the trial table and best models."""
     enc, encoded, n_train, total_w = _search_frames(spark, data_dir)
@@ -127,12 +134,13 @@ def run_search(
 
         return run
 
-    tasks, keys = [], []
-    for t in trials:
-        for part in range(len(bounds) + 1):
-            tasks.append(task(t, part))
-            keys.append((t, part))
-    results = training.run_concurrently(tasks, parallelism)
+    keys = [(t, part) for t in trials for part in range(len(bounds) + 1)]
+    # Longest fits first, so the pool does not end waiting on one long boosted fit.
+    order = sorted(range(len(keys)), key=lambda i: -training.fit_cost(keys[i][0]))
+    ran = training.run_concurrently([task(*keys[i]) for i in order], parallelism)
+    results = [None] * len(keys)
+    for i, r in zip(order, ran):
+        results[i] = r
     table, models = {}, {}
     for (t, part), (score, model) in zip(keys, results):
         entry = table.setdefault((t.family, t.trial), {"params": t.params, "folds": [None] * len(bounds), "test": None})
@@ -333,23 +341,35 @@ def _attributions(bundle: Bundle, scored: DataFrame) -> DataFrame:
     return attribution.tree_attributions(scored, "x", "nct_id", bundle.encoder.input_names, leaves, base)
 
 
-def tree_attribution(spark: SparkSession, data_dir: str, splits_=("test",)) -> DataFrame:
+def tree_attribution(spark: SparkSession, data_dir: str, splits_=("test",), bundle: Bundle | None = None) -> DataFrame:
     """Exact tree Shapley values of the champion's uncalibrated log-odds per row and encoded input."""
-    bundle, _ = champion_bundle(spark, data_dir)
+    bundle = bundle or champion_bundle(spark, data_dir)[0]
     scored = bundle.score(_rows_for_scoring(spark, data_dir, splits_), keep=["nct_id"])
     return _attributions(bundle, scored)
 
 
-def _value_strings(bundle: Bundle, rows: DataFrame) -> DataFrame:
-    """``(nct_id, feature, value)`` as shown in explanations: parent features and indicators."""
+def _leaves(bundle: Bundle, spark: SparkSession):
+    nodes = attribution.read_tree_nodes(spark, bundle.model_path)
+    return attribution.leaf_table(nodes, bundle.model.treeWeights)
+
+
+def _parents(bundle: Bundle, rolled: bool = True) -> list[str]:
+    enc = bundle.encoder
+    return [enc.parent_of(n) if rolled else n for n in enc.input_names]
+
+
+def value_map(bundle: Bundle) -> F.Column:
+    """Per row, the displayed value of every reported feature (parents and condition indicators)."""
     enc = bundle.encoder
-    entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").cast("string").alias("value")) for c in enc.numeric]
-    entries += [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in config.BOOLEAN_FEATURES]
-    entries += [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in config.CATEGORICAL_FEATURES]
+    pairs = []
+    for c in enc.numeric:
+        pairs += [F.lit(c), F.col(c).cast("double").cast("string")]
+    for c in (*config.BOOLEAN_FEATURES, *config.CATEGORICAL_FEATURES):
+        pairs += [F.lit(c), F.col(c).cast("string")]
     for level in enc.levels.get(config.CONDITION_FEATURE, []):
         flag = (F.col(config.CONDITION_FEATURE) == F.lit(level)).cast("int").cast("string")
-        entries.append(F.struct(F.lit(f"{config.CONDITION_FEATURE}={level}").alias("feature"), flag.alias("value")))
-    return rows.select("nct_id", F.inline(F.array(*entries)))
+        pairs += [F.lit(f"{config.CONDITION_FEATURE}={level}"), flag]
+    return F.create_map(*pairs)
 
 
 def rolled_up(bundle: Bundle, attributions: DataFrame) -> DataFrame:
@@ -360,41 +380,37 @@ def rolled_up(bundle: Bundle, attributions: DataFrame) -> DataFrame:
     return attributions.groupBy("nct_id", parent.alias("feature")).agg(F.sum("contribution").alias("contribution"))
 
 
-def score_table(spark: SparkSession, data_dir: str, splits_=None, top_n: int = 5) -> DataFrame:
-    """Full prediction record of every stored row: probability, band, coverage, decision, top factors, summary."""
-    bundle, _ = champion_bundle(spark, data_dir)
-    rows = _rows_for_scoring(spark, data_dir, splits_)
-    scored = bundle.score(rows, keep=["nct_id"]).persist()
-    contrib = rolled_up(bundle, _attributions(bundle, scored))
-    values = _value_strings(bundle, rows)
-    w = Window.partitionBy("nct_id").orderBy(F.desc(F.abs("contribution")), F.asc("feature"))
-    top = (
-        contrib.join(values, ["nct_id", "feature"], "left")
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= top_n)
-        .groupBy("nct_id")
-        .agg(
-            F.array_sort(
-                F.collect_list(F.struct("_r", "feature", "value", F.col("contribution").alias("shap_contribution")))
-            ).alias("_top")
-        )
-        .select(
-            "nct_id",
-            F.transform("_top", lambda t: F.struct(t["feature"].alias("feature"), t["value"].alias("value"), t["shap_contribution"].alias("shap_contribution"))).alias(
-                "top_shap"
-            ),
-        )
+def score_table(
+    spark: SparkSession, data_dir: str, splits_=None, top_n: int = 5, bundle: Bundle | None = None
+) -> DataFrame:
+    """Full prediction record of every stored row: probability, band, coverage, decision, top factors, summary.
+
+    Scoring, attribution and the top factors all run inside the row's task: the plan is map-only.
+    """
+    bundle = bundle or champion_bundle(spark, data_dir)[0]
+    leaves, _ = _leaves(bundle, spark)
+    shown = [*bundle.encoder.numeric, *config.BOOLEAN_FEATURES, *config.CATEGORICAL_FEATURES, config.CONDITION_FEATURE]
+    scored = bundle.score(_rows_for_scoring(spark, data_dir, splits_), keep=["nct_id", *shown])
+    joined = attribution.top_contributors(
+        scored, "x", "nct_id", bundle.encoder.input_names, _parents(bundle), leaves, top_n,
+        passthrough=["proba", "p", *shown],
+    ).withColumn("_values", value_map(bundle))
+    top_shap = F.transform(
+        F.coalesce(F.col("top"), F.array().cast("array<struct<feature:string,contribution:double>>")),
+        lambda t: F.struct(
+            t["feature"].alias("feature"),
+            F.element_at(F.col("_values"), t["feature"]).alias("value"),
+            t["contribution"].alias("shap_contribution"),
+        ),
     )
     decision = bundle.decision(F.col("proba"))
-    out = scored.join(top, "nct_id", "left").select(
+    out = joined.select(
         "nct_id",
         "proba",
         bundle.band(F.col("p")).alias("uncertainty_band"),
         bundle.coverage_struct().alias("coverage_guarantee"),
         decision.alias("threshold_decision"),
-        F.coalesce("top_shap", F.array().cast("array<struct<feature:string,value:string,shap_contribution:double>>")).alias(
-            "top_shap"
-        ),
+        top_shap.alias("top_shap"),
     )
     return out.select(
         "*",
@@ -408,22 +424,22 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_table(spark, data_dir).select("nct_id", "threshold_decision", "proba", "plain_english_summary")
 
 
-def global_attribution(spark: SparkSession, data_dir: str, rolled: bool = True) -> DataFrame:
+def global_attribution(
+    spark: SparkSession, data_dir: str, rolled: bool = True, bundle: Bundle | None = None
+) -> DataFrame:
     """Mean absolute attribution per feature over the test rows, largest first."""
-    bundle, _ = champion_bundle(spark, data_dir)
+    bundle = bundle or champion_bundle(spark, data_dir)[0]
+    leaves, _ = _leaves(bundle, spark)
     scored = bundle.score(_rows_for_scoring(spark, data_dir, ("test",)), keep=["nct_id"])
-    attrs = _attributions(bundle, scored)
-    if rolled:
-        attrs = rolled_up(bundle, attrs)
-    agg = attrs.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs"))
+    agg = attribution.mean_abs_attribution(scored, "x", bundle.encoder.input_names, _parents(bundle, rolled), leaves)
     # One row per feature: the ranking window runs over that small table.
     rank = F.row_number().over(Window.orderBy(F.desc("mean_abs"), F.asc("feature"))).cast("int")
     return agg.select("feature", "mean_abs", rank.alias("rank"))
 
 
-def explanation_sign_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def explanation_sign_audit(spark: SparkSession, data_dir: str, bundle: Bundle | None = None) -> DataFrame:
     """Share of high-risk rows whose three strongest factors include one that lowers risk."""
-    rows = score_table(spark, data_dir).where(F.col("threshold_decision") == "high_risk")
+    rows = score_table(spark, data_dir, bundle=bundle).where(F.col("threshold_decision") == "high_risk")
     mixed = F.exists(F.slice("top_shap", 1, 3), lambda c: c["shap_contribution"] <= 0)
     agg = rows.agg(F.count("*").alias("n_high_risk"), F.count_if(mixed).alias("n_mixed"))
     return agg.select(
