@@ -109,3 +109,13 @@ def p_value_udf(method: pd.Series, stat: pd.Series, a: pd.Series, b: pd.Series)
         elif m == "proportion_z":
             out[i] = normal_two_sided(float(s))
     return pd.Series(out)
+
+
+@F.pandas_udf(DoubleType())
+def poisson_draw_udf(seed: pd.Series, replicate: pd.Series, cell: pd.Series, mean: pd.Series) -> pd.Series:
+    """One Poisson(mean) draw per row from a generator seeded by (seed, replicate, cell)."""
+    out = np.zeros(len(mean))
+    for i, (s, r, c, m) in enumerate(zip(seed, replicate, cell, mean)):
+        if m and m > 0:
+            out[i] = np.random.default_rng([int(s), int(r), int(c)]).poisson(float(m))
+    return pd.Series(out)

@@ -9,13 +9,13 @@ every group and every bootstrap replicate.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import config
+from riskframe.functions import stats
 from riskframe.functions.binning import grid_index
 
 GRID_STEPS = 100
@@ -157,27 +157,8 @@ def decision_metrics(
     )
 
 
-# Cumulative Poisson(1) probabilities P(X <= k) for k = 0..12; a uniform draw u gives the
-# weight X = number of these below u (beyond 12 the remaining mass is under 1e-10).
-POISSON1_CDF = tuple(sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(13))
-
-
-def poisson_weight(u: Column) -> Column:
-    total = F.lit(0)
-    for c in POISSON1_CDF:
-        total = total + F.when(u > F.lit(c), 1).otherwise(0)
-    return total.cast("double")
-
-
-def uniform_from_hash(*cols: Column) -> Column:
-    """A uniform draw in [0, 1) from a 64-bit hash of the values (53 bits of mantissa)."""
-    h = F.xxhash64(*cols)
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2**53))
-
-
 def bootstrap_optima(
     pairs: DataFrame,
-    key: str,
     n_replicates: int = 1000,
     seed: int = 42,
     score: str = "score",
@@ -188,17 +169,34 @@ def bootstrap_optima(
 ) -> DataFrame:
     """Cost-optimal threshold of each Poisson-bootstrap replicate.
 
-    Every pair gets an independent Poisson(1) weight per replicate, drawn from a hash of
-    ``(seed, replicate, key)``, so replicates do not depend on partitioning or row order.
-    With ``include_full`` the unweighted sample is added as replicate -1.
-    The histogram is built with map-side aggregation: per partition at most
-    replicates x 200 cells leave the task, however many pairs it holds.
+    Resampling gives every pair an independent Poisson(1) weight, and the decision at
+    every threshold depends on a pair only through its (label, grid index) cell, so a
+    replicate needs only the total weight per cell: a sum of ``m`` Poisson(1) weights is
+    a single Poisson(m) draw.  One pass builds the histogram of at most 200 cells; draws
+    come from generators seeded by ``(seed, replicate, cell)``, so replicates are
+    reproducible and independent of partitioning, and the work does not grow with the
+    number of pairs.  With ``include_full`` the unweighted sample is replicate -1.
     """
+    hist = histogram(pairs, (), score, label)
     first = -1 if include_full else 0
-    rep = F.explode(F.sequence(F.lit(first), F.lit(n_replicates - 1))).alias("replicate")
-    exploded = pairs.select(F.col(key), F.col(score), F.col(label), rep)
-    draw = poisson_weight(uniform_from_hash(F.lit(int(seed)), F.col("replicate"), F.col(key)))
-    w = F.when(F.col("replicate") < 0, F.lit(1.0)).otherwise(draw)
-    hist = histogram(exploded, ["replicate"], score, label, weight=w)
-    rows = sweep_from_histogram(hist, ["replicate"], fn_cost, fp_cost)
+    cells = hist.select(
+        "_c",
+        F.inline(
+            F.array(
+                F.struct(F.lit(1).alias("_label"), F.col("_pos").alias("_m")),
+                F.struct(F.lit(0).alias("_label"), F.col("_neg").alias("_m")),
+            )
+        ),
+    ).where(F.col("_m") > 0)
+    reps = cells.select("*", F.explode(F.sequence(F.lit(first), F.lit(n_replicates - 1))).alias("replicate"))
+    cell_id = F.col("_c") * 2 + F.col("_label")
+    draw = stats.poisson_draw_udf(F.lit(int(seed)), F.col("replicate") + 1, cell_id, F.col("_m"))
+    weighted = reps.select(
+        "replicate", "_c", "_label", F.when(F.col("replicate") < 0, F.col("_m")).otherwise(draw).alias("_w")
+    )
+    rep_hist = weighted.groupBy("replicate", "_c").agg(
+        F.sum(F.when(F.col("_label") == 1, F.col("_w")).otherwise(0.0)).alias("_pos"),
+        F.sum(F.when(F.col("_label") == 0, F.col("_w")).otherwise(0.0)).alias("_neg"),
+    )
+    rows = sweep_from_histogram(rep_hist, ["replicate"], fn_cost, fp_cost)
     return rows.groupBy("replicate").agg(F.min_by("threshold", F.struct("cost", "threshold")).alias("optimum"))

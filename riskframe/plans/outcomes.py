@@ -176,7 +176,7 @@ def threshold_bootstrap(
 ) -> DataFrame:
     """Median and 95% interval of the cost-optimal threshold over Poisson-bootstrap replicates."""
     calib = _period(spark, data_dir, "calib")
-    optima = thresholds.bootstrap_optima(calib, "id", n_replicates, seed, include_full=True)
+    optima = thresholds.bootstrap_optima(calib, n_replicates, seed, include_full=True)
     rep = F.col("replicate")
     pct = F.percentile(F.when(rep >= 0, F.col("optimum")), F.array(F.lit(0.5), F.lit(0.025), F.lit(0.975)))
     agg = optima.agg(pct.alias("_p"), F.max(F.when(rep < 0, F.col("optimum"))).alias("full_threshold"))

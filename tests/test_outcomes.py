@@ -67,3 +67,22 @@ def test_bootstrap_is_reproducible_and_ordered(spark, data_root):
     assert a["p025"] <= a["median"] <= a["p975"]
     full = O.threshold_choice(spark, d).where("rule = 'cost_optimal'").collect()[0]["threshold"]
     assert a["full_threshold"] == full
+
+
+def test_bootstrap_agrees_with_explicit_resampling(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    ours = O.threshold_bootstrap(spark, d).collect()[0]
+    calib = O.scored_pairs(spark, d).where("period = 'calib'").toPandas()
+    s, y = calib["score"].to_numpy(), calib["label"].to_numpy().astype(bool)
+    grid = np.array([k / 100 for k in range(1, 100)])
+    rng = np.random.default_rng(2024)
+    optima = []
+    for _ in range(1000):
+        idx = rng.integers(0, len(s), len(s))
+        ss, yy = s[idx], y[idx]
+        flagged = ss[None, :] >= grid[:, None]
+        fn = ((~flagged) & yy[None, :]).sum(axis=1)
+        fp = (flagged & ~yy[None, :]).sum(axis=1)
+        optima.append(grid[np.argmin(5 * fn + fp)])
+    assert ours["median"] == pytest.approx(np.percentile(optima, 50), abs=0.02)
+    assert ours["p025"] == pytest.approx(np.percentile(optima, 2.5), abs=0.02)
