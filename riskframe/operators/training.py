@@ -189,7 +189,3 @@ def importance_vector(model) -> list[float]:
     if hasattr(model, "coefficients"):
         return [float(x) for x in model.coefficients.toArray()]
     return [float(x) for x in model.featureImportances.toArray()]
-
-
-def column_list(values: list[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])

@@ -321,9 +321,24 @@ def champion_bundle(spark: SparkSession, data_dir: str, refresh: bool = False) -
     return fit_bundle(spark, data_dir, path)
 
 
-def fit_champion(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
-    """Fit (or reuse) the champion bundle and report n, prevalence, ranking and calibration per split."""
+def fit_champion(
+    spark: SparkSession,
+    data_dir: str,
+    refresh: bool = False,
+    pinned_train_ap: float | None = None,
+    tolerance: float = 1e-6,
+) -> DataFrame:
+    """Fit (or reuse) the champion bundle and report n, prevalence, ranking and calibration per split.
+
+    With ``pinned_train_ap`` the train-split average precision of the raw scores must match
+    it within ``tolerance``, guarding against a silently changed fit.
+    """
     _, metrics = champion_bundle(spark, data_dir, refresh)
+    if pinned_train_ap is not None:
+        got = metrics.where(F.col("split") == "train").select("average_precision_raw").collect()
+        value = got[0][0] if got else None
+        if value is None or abs(value - pinned_train_ap) > tolerance:
+            raise ValueError(f"train average precision {value} differs from the pinned {pinned_train_ap}")
     return metrics
 
 
@@ -372,13 +387,6 @@ def value_map(bundle: Bundle) -> F.Column:
     return F.create_map(*pairs)
 
 
-def rolled_up(bundle: Bundle, attributions: DataFrame) -> DataFrame:
-    """One-hot parts of the low-cardinality categoricals summed into their parent feature."""
-    parent = F.col("feature")
-    for p in encoding.ROLLED_UP_PARENTS:
-        parent = F.when(F.col("feature").startswith(p + "="), F.lit(p)).otherwise(parent)
-    return attributions.groupBy("nct_id", parent.alias("feature")).agg(F.sum("contribution").alias("contribution"))
-
 
 def score_table(
     spark: SparkSession, data_dir: str, splits_=None, top_n: int = 5, bundle: Bundle | None = None

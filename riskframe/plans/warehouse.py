@@ -187,10 +187,13 @@ def training_table_upsert(
     """Stored training table merged with the newly built rows, written as a new snapshot."""
     build = prepare_training_build(spark, data_dir, as_of)
     stored = Warehouse(spark, data_dir).training_rows
-    merged = training_store.merge(training_store.pack(build.built), stored, run_time)
+    packed = training_store.pack(build.built)
+    merged = training_store.merge(packed, stored, run_time)
     if not write:
         return merged
     path = store.write_new_version(merged, "tables", "training_rows", digest(data_dir))
+    report = training_store.upsert_report(packed, stored).withColumn("snapshot", F.lit(path))
+    store.append(report, "logs", "training_upserts")
     return spark.read.parquet(path)
 
 

@@ -8,7 +8,6 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,17 +54,6 @@ STORAGE_VERSION = "3"
 
 def digest(*values: object) -> str:
     """Short stable digest of parameters (and the storage version), used to key reusable artefacts."""
-    text = "\x1f".join(str(v) for v in (STORAGE_VERSION, *values))
+    # Paths are compared without a trailing slash, so "dir" and "dir/" share their artefacts.
+    text = "\x1f".join(str(v).rstrip("/") if isinstance(v, str) else str(v) for v in (STORAGE_VERSION, *values))
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:16]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))

@@ -114,12 +114,3 @@ def upsert_report(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "stored_only").alias("rows_kept"),
     )
 
-
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a complete Parquet snapshot at a new ``path`` and read it back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
