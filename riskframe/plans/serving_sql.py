@@ -9,8 +9,13 @@ _REQUIRED = (
 _DOUBLES = ("num_primary_outcomes", "num_sites")
 
 
+def _nan(f: str) -> str:
+    # Some stored NaN payloads escape isnan(); their text form still reads 'nan'.
+    return f"(isnan({f}) OR lower({f}::VARCHAR) LIKE '%nan%')"
+
+
 def _missing(f: str) -> str:
-    cond = f"{f} IS NULL OR isnan({f})" if f in _DOUBLES else f"{f} IS NULL"
+    cond = f"{f} IS NULL OR {_nan(f)}" if f in _DOUBLES else f"{f} IS NULL"
     return f"CASE WHEN {cond} THEN 'missing:{f}' END"
 
 
@@ -18,7 +23,7 @@ _REASONS = (
     "list_sort(list_filter(["
     + ", ".join(
         [_missing(f) for f in _REQUIRED]
-        + [f"CASE WHEN NOT isnan({f}) AND {f} <> floor({f}) THEN 'not_integer:{f}' END" for f in _DOUBLES]
+        + [f"CASE WHEN NOT {_nan(f)} AND {f} <> floor({f}) THEN 'not_integer:{f}' END" for f in _DOUBLES]
     )
     + "], lambda x: x IS NOT NULL))"
 )
@@ -35,7 +40,7 @@ SELECT request_id, received_at, phase, coalesce(allocation, 'unknown') AS alloca
        CASE WHEN has_dmc IS NULL THEN 'unknown' WHEN has_dmc THEN 'true' ELSE 'false' END AS has_dmc_str,
        coalesce(sponsor_class, 'unknown') AS sponsor_class, num_primary_outcomes, num_sites, has_results,
        eligibility_criteria_length, exclusion_keyword_count, sponsor_prior_trial_count,
-       CASE WHEN sponsor_prior_termination_rate IS NULL OR isnan(sponsor_prior_termination_rate)
+       CASE WHEN sponsor_prior_termination_rate IS NULL OR {_nan("sponsor_prior_termination_rate")}
             THEN (SELECT median FROM m WHERE column_name = 'sponsor_prior_termination_rate')
             ELSE sponsor_prior_termination_rate END AS sponsor_prior_termination_rate,
        condition_rarity,

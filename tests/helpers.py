@@ -36,6 +36,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        items = v.tolist() if hasattr(v, "tolist") else list(v)
+        return "|".join(str(_norm(x)) for x in items)
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
