@@ -105,23 +105,36 @@ SEARCH_PARALLELISM = 24
 def run_search(
     spark: SparkSession,
     data_dir: str,
+    task_dir: str,
     n_trials: int = 8,
     seed: int = 42,
     parallelism: int = SEARCH_PARALLELISM,
     families=training.FAMILIES,
 ):
-    """Fit every trial on every fold and on all train rows; returns the trial table and best models."""
+    """Fit every trial on every fold and on all train rows; returns the trial table and the encoder.
+
+    Each finished fit leaves its score (and, for the refit on all train rows, its model)
+    in its own folder below ``task_dir``; a rerun skips finished fits, so a lost driver or
+    an interrupted run resumes where it stopped.
+    """
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
     enc, encoded, n_train, total_w = _search_frames(spark, data_dir)
     bounds = _fold_bounds(n_train)
     trials = training.plan_trials(families, n_trials, seed)
     test = encoded.where(F.col("split") == "test")
+    score_schema = StructType([StructField("score", DoubleType())])
+    full_part = len(bounds)
 
-    def ap_of(scored_df: DataFrame) -> float | None:
-        return ranking.average_precision(scored_df, label="label").collect()[0]["average_precision"]
+    def folder(trial: training.Trial, part: int) -> str:
+        return f"{task_dir}/{trial.family}-{trial.trial}-{part}"
 
     def task(trial: training.Trial, part: int):
         def run():
-            if part < len(bounds):
+            out = folder(trial, part)
+            if store.path_has_data(spark, out + "/_SUCCESS"):
+                return spark.read.parquet(out + "/score").collect()[0]["score"]
+            if part < full_part:
                 lo, m = bounds[part]
                 fit_rows = encoded.where(F.col("rank") < lo)
                 eval_rows = encoded.where((F.col("rank") >= lo) & (F.col("rank") < lo + m))
@@ -129,60 +142,58 @@ def run_search(
                 fit_rows = encoded.where(F.col("split") == "train")
                 eval_rows = test
             model = training.build_estimator(trial.family, trial.params, total_w, seed).fit(fit_rows)
-            score = ap_of(training.scored(model, eval_rows, ["label"]))
-            return score, (model if part == len(bounds) else None)
+            scored_rows = training.scored(model, eval_rows, ["label"])
+            score = ranking.average_precision(scored_rows, label="label").collect()[0]["average_precision"]
+            if part == full_part:
+                model.write().overwrite().save(out + "/model")
+            spark.createDataFrame([(score,)], score_schema).write.mode("overwrite").parquet(out + "/score")
+            store.mark_complete(spark, out)
+            return score
 
         return run
 
-    keys = [(t, part) for t in trials for part in range(len(bounds) + 1)]
+    keys = [(t, part) for t in trials for part in range(full_part + 1)]
     # Longest fits first, so the pool does not end waiting on one long boosted fit.
     order = sorted(range(len(keys)), key=lambda i: -training.fit_cost(keys[i][0]))
     ran = training.run_concurrently([task(*keys[i]) for i in order], parallelism)
-    results = [None] * len(keys)
-    for i, r in zip(order, ran):
-        results[i] = r
-    table, models = {}, {}
-    for (t, part), (score, model) in zip(keys, results):
-        entry = table.setdefault((t.family, t.trial), {"params": t.params, "folds": [None] * len(bounds), "test": None})
-        if part < len(bounds):
-            entry["folds"][part] = score
-        else:
-            entry["test"] = score
-            models[(t.family, t.trial)] = model
+    scores = {(keys[i][0].family, keys[i][0].trial, keys[i][1]): r for i, r in zip(order, ran)}
+    encoded.unpersist()
     out_rows = []
     for family in families:
-        fam = [(k, v) for k, v in table.items() if k[0] == family]
-
-        def cv(v):
-            vals = [x for x in v["folds"] if x is not None]
-            return sum(vals) / len(vals) if vals else None
-
-        best = min(fam, key=lambda kv: (-(cv(kv[1]) if cv(kv[1]) is not None else -1.0), kv[0][1]))[0] if fam else None
-        for (f, i), v in fam:
+        fam = [t for t in trials if t.family == family]
+        cvs = {}
+        for t in fam:
+            vals = [scores[(t.family, t.trial, p)] for p in range(full_part) if scores[(t.family, t.trial, p)] is not None]
+            cvs[t.trial] = sum(vals) / len(vals) if vals else None
+        best = min(fam, key=lambda t: (-(cvs[t.trial] if cvs[t.trial] is not None else -1.0), t.trial)) if fam else None
+        for t in fam:
             out_rows.append(
-                (f, i, training.params_json(v["params"]), v["folds"], cv(v), v["test"], (f, i) == best)
+                (
+                    t.family,
+                    t.trial,
+                    training.params_json(t.params),
+                    [scores[(t.family, t.trial, p)] for p in range(full_part)],
+                    cvs[t.trial],
+                    scores[(t.family, t.trial, full_part)],
+                    t is best,
+                    folder(t, full_part) + "/model",
+                )
             )
-    encoded.unpersist()
-    best_models = {k[0]: m for k, m in models.items() if any(r[0] == k[0] and r[1] == k[1] and r[6] for r in out_rows)}
-    return spark.createDataFrame(out_rows, SEARCH_SCHEMA), best_models, enc
+    return spark.createDataFrame(out_rows, SEARCH_SCHEMA + ", model_path string"), enc
 
 
 def search_results(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, refresh: bool = False):
-    """``(trial table, folder)``: reuse the newest saved search for these parameters unless ``refresh``."""
-    parts = ("search", digest(data_dir, n_trials, seed))
-    base = work_path(spark, *parts)
-    found = None if refresh else store.latest_version(spark, base)
-    if found:
-        return spark.read.parquet(found + "/trials"), found
-    table, best_models, enc = run_search(spark, data_dir, n_trials, seed)
-    _, path = store.versioned(spark, *parts)
-    for family, model in best_models.items():
-        model.write().save(f"{path}/models/{family}")
-    spark.createDataFrame([(enc.to_json(),)], "encoder string").write.parquet(path + "/encoder")
-    table.write.parquet(path + "/trials")
-    spark.createDataFrame([("done",)], "s string").write.parquet(path + "/done")
-    store.mark_complete(spark, path)
-    return spark.read.parquet(path + "/trials"), path
+    """``(trial table, result folder)`` of the search for these parameters, run (or resumed) when missing."""
+    base = work_path(spark, "search", digest(data_dir, n_trials, seed))
+    if refresh:
+        base = f"{base}/{store.new_version()}"
+    result = base + "/result"
+    if not store.path_has_data(spark, result + "/_SUCCESS"):
+        table, enc = run_search(spark, data_dir, base + "/tasks", n_trials, seed)
+        spark.createDataFrame([(enc.to_json(),)], "encoder string").write.mode("overwrite").parquet(result + "/encoder")
+        table.write.mode("overwrite").parquet(result + "/trials")
+        store.mark_complete(spark, result)
+    return spark.read.parquet(result + "/trials"), result
 
 
 def temporal_cv_search(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, refresh: bool = False) -> DataFrame:
@@ -229,7 +240,7 @@ def model_importance(spark: SparkSession, data_dir: str, n_trials: int = 8, seed
         RandomForestClassificationModel,
     )
 
-    _, path = search_results(spark, data_dir, n_trials, seed)
+    table, path = search_results(spark, data_dir, n_trials, seed)
     enc = encoding.FeatureEncoder.from_json(spark.read.parquet(path + "/encoder").collect()[0]["encoder"])
     loaders = {
         "logistic": LogisticRegressionModel,
@@ -238,13 +249,10 @@ def model_importance(spark: SparkSession, data_dir: str, n_trials: int = 8, seed
         "leaf_budget": GBTClassificationModel,
     }
     rows = []
-    for family, cls in loaders.items():
-        try:
-            model = cls.load(f"{path}/models/{family}")
-        except Exception:  # a family without a saved best model is skipped
-            continue
+    for best in table.where("best").select("family", "model_path").collect():
+        model = loaders[best["family"]].load(best["model_path"])
         for name, value in zip(enc.input_names, training.importance_vector(model)):
-            rows.append((family, name, float(value)))
+            rows.append((best["family"], name, float(value)))
     df = spark.createDataFrame(rows, "family string, feature string, importance double")
     w = Window.partitionBy("family").orderBy(F.desc(F.abs("importance")), F.asc("feature"))
     return df.select("family", "feature", "importance", F.row_number().over(w).cast("int").alias("rank"))

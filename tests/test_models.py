@@ -82,3 +82,22 @@ def test_stream_scoring_matches_batch(spark, small_bundle):
 
 def _hash(spark, text):
     return spark.createDataFrame([(text,)], "f string").select(jsonfeat.fingerprint(F.col("f"))).collect()[0][0]
+
+
+def test_search_resumes_from_saved_fits(spark, data_root):
+    import time
+
+    d = f"{data_root}/sf0.001"
+    _, task_dir = store.versioned(spark, "test-search", "logistic")
+    t0 = time.time()
+    first, _ = models.run_search(spark, d, task_dir, n_trials=2, families=("logistic",), parallelism=4)
+    first_rows = sorted(first.drop("model_path").collect())
+    t1 = time.time()
+    again, _ = models.run_search(spark, d, task_dir, n_trials=2, families=("logistic",), parallelism=4)
+    assert sorted(again.drop("model_path").collect()) == first_rows
+    assert time.time() - t1 <= (t1 - t0) + 5
+    assert sum(r["best"] for r in first_rows) == 1
+    for r in first_rows:
+        folds = [x for x in r["fold_scores"] if x is not None]
+        assert r["cv_average_precision"] == pytest.approx(sum(folds) / len(folds))
+        assert json.loads(r["params"])["C"] > 0
