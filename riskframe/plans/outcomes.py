@@ -241,3 +241,21 @@ def error_themes(spark: SparkSession, data_dir: str, threshold: float = DECISION
     return counts.select(
         "top_shap_feature", F.col("n_misses").cast("bigint"), (F.col("n_misses") / total).alias("share")
     )
+
+
+def calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly calibration of served scores with known outcomes: pairs, mean score, positive rate, ECE.
+
+    Months follow the prediction's ``created_at`` (UTC); every period of trial start is
+    included, so the series shows whether the served scores drift away from outcomes.
+    """
+    w = Warehouse(spark, data_dir)
+    created = w.prediction_log.select("id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+    pairs = scored_pairs(spark, data_dir).join(created, "id", "inner").where(F.col("month").isNotNull())
+    ece = calibration.calibration_error(pairs, ["month"]).select("month", "ece")
+    summary = pairs.groupBy("month").agg(
+        F.count("*").cast("bigint").alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("positive_rate"),
+    )
+    return summary.join(ece, "month", "inner").select("month", "n", "mean_score", "positive_rate", "ece")

@@ -196,3 +196,16 @@ WITH pairs AS ({PAIRS_SQL}), m AS (SELECT * FROM pairs WHERE period = 'test' AND
 SELECT top_shap_feature, count(*)::BIGINT AS n_misses, (count(*) / (SELECT count(*) FROM m))::DOUBLE AS share
 FROM m GROUP BY top_shap_feature
 """
+
+CALIBRATION_BY_MONTH_SQL = f"""
+WITH pairs AS ({PAIRS_SQL}),
+m AS (
+  SELECT p.*, date_trunc('month', (l.created_at AT TIME ZONE 'UTC'))::DATE AS month
+  FROM pairs p JOIN prediction_log l USING (id) WHERE l.created_at IS NOT NULL
+),
+b AS (SELECT month, {BIN_SQL_EXPR} AS bin, count(*) AS nb, avg(score) AS ms, avg(label::INTEGER) AS pr FROM m GROUP BY 1, 2),
+e AS (SELECT month, sum(nb * abs(pr - ms)) / sum(nb) AS ece FROM b GROUP BY 1)
+SELECT m.month, count(*)::BIGINT AS n, avg(score)::DOUBLE AS mean_score, avg(label::INTEGER)::DOUBLE AS positive_rate,
+       any_value(e.ece)::DOUBLE AS ece
+FROM m JOIN e USING (month) GROUP BY m.month
+"""

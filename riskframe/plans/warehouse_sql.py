@@ -271,3 +271,29 @@ SELECT c.feature, c.value, c.n::BIGINT AS n, c.positives::BIGINT AS positives, (
          AS rule_average_precision
 FROM c JOIN t USING (feature)
 """
+
+_ITEM_COUNT = (
+    "CASE WHEN coalesce(regexp_matches(eligibility_criteria, '(?i)exclusion criteria'), false) "
+    "THEN len(regexp_extract_all(regexp_extract(eligibility_criteria, '(?is)exclusion criteria(.*)', 1), "
+    f"'(?m)^[{_WS}]*(?:[*\\-•]|\\p{{Nd}}+[.)])[{_WS}]+')) ELSE 0 END"
+)
+
+BUILD_TRAINING_TABLE_SQL = f"""
+WITH r AS ({RAW_WITH_SPLIT_SQL}),
+m AS (SELECT median(num_primary_outcomes::DOUBLE) AS mo, median(num_sites::DOUBLE) AS ms FROM r WHERE split = 'train'),
+v AS ({CONDITION_VOCABULARY_SQL})
+SELECT nct_id, label, split, phase, coalesce(allocation, 'unknown') AS allocation, coalesce(masking, 'unknown') AS masking,
+       CASE WHEN has_dmc IS NULL THEN 'unknown' WHEN has_dmc THEN 'true' ELSE 'false' END AS has_dmc_str,
+       coalesce(sponsor_class, 'unknown') AS sponsor_class,
+       coalesce(num_primary_outcomes::DOUBLE, (SELECT mo FROM m)) AS num_primary_outcomes,
+       coalesce(num_sites::DOUBLE, (SELECT ms FROM m)) AS num_sites,
+       has_results,
+       {WORD_COUNT_SQL_EXPR}::INTEGER AS eligibility_criteria_length,
+       ({_ITEM_COUNT})::INTEGER AS exclusion_keyword_count,
+       coalesce(sponsor_prior_trial_count, 0)::BIGINT AS sponsor_prior_trial_count,
+       sponsor_prior_termination_rate, condition_rarity::BIGINT AS condition_rarity,
+       CASE WHEN condition_name IS NOT NULL AND condition_name IN (SELECT condition_name FROM v) THEN condition_name
+            WHEN condition_name IS NULL OR condition_name = 'unknown' THEN 'unknown' ELSE 'other' END AS condition_bucket,
+       year(start_date)::INTEGER AS start_year, quarter(start_date)::INTEGER AS start_quarter
+FROM r
+"""

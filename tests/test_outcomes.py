@@ -19,6 +19,7 @@ CASES = [
     ("worst_false_negatives", O.worst_false_negatives, S.WORST_FALSE_NEGATIVES_SQL),
     ("confident_examples", O.confident_examples, S.CONFIDENT_EXAMPLES_SQL),
     ("error_themes", O.error_themes, S.ERROR_THEMES_SQL),
+    ("calibration_by_month", O.calibration_by_month, S.CALIBRATION_BY_MONTH_SQL),
 ]
 
 
