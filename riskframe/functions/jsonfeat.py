@@ -58,18 +58,23 @@ def _quoted(key: Column) -> Column:
 def canonical_json(text: str | Column) -> Column:
     """Canonical text of a JSON object: keys sorted, numbers as doubles; null for invalid input."""
     m = json_object(text)
-    keys = F.array_sort(F.map_keys(m))
+    # Walk the sorted (key, value) entries rather than looking each key up in the map: a
+    # lookup inside the lambda would re-parse the whole text once per key.
+    # A null map stays null through every step, so the text is null for invalid input.
+    entries = F.array_sort(
+        F.map_entries(m),
+        lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0),
+    )
     pieces = F.transform(
-        keys,
-        lambda k: F.concat(_quoted(k), F.lit(":"), _render_value(m[k])),
+        entries,
+        lambda e: F.concat(_quoted(e["key"]), F.lit(":"), _render_value(e["value"])),
     )
-    return F.when(m.isNotNull(), F.concat(F.lit("{"), F.array_join(pieces, ","), F.lit("}")))
+    return F.concat(F.lit("{"), F.array_join(pieces, ","), F.lit("}"))
 
 
 def fingerprint(text: str | Column) -> Column:
     """64 lower-case hex digits: SHA-256 of the canonical JSON; null for null or invalid input."""
-    canon = canonical_json(text)
-    return F.when(canon.isNotNull(), F.sha2(canon, 256))
+    return F.sha2(canonical_json(text), 256)
 
 
 def json_keys(text: str | Column) -> Column:
