@@ -12,7 +12,7 @@ from riskframe import config
 from riskframe.functions import binning, jsonfeat, wording
 from riskframe.operators import drift
 from riskframe.plans import store, warehouse
-from riskframe.session import digest, work_path
+from riskframe.session import digest, materialize, work_path
 from riskframe.sources import training_store
 from riskframe.sources.tables import Warehouse
 
@@ -401,6 +401,9 @@ def drift_job(
 ) -> DataFrame:
     """Drift of a current batch against the train split, per feature; appends one verdict to the drift log."""
     per_feature = drift_features(spark, data_dir, source, as_of, lookback_days)
+    if log:
+        # One row per feature, read twice (the logged verdict and the result): saved once.
+        per_feature = materialize(per_feature)
     out = per_feature.select("feature", "method", "score", "threshold", "drifted")
     if log:
         rid = run_id or digest(data_dir, source, as_of, lookback_days)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +43,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and continue from the saved copy.
+
+    For a small aggregated table that feeds several branches of one plan: without it every
+    branch would re-read and re-parse the inputs.  The copy is a reliable checkpoint, so it
+    survives lost executors.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, 'snapshots', 'raw')``."""
     return "/".join([shared_dir(spark), "riskframe", *[p.strip("/") for p in parts]])
