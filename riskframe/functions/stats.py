@@ -12,7 +12,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 try:
     from pyspark import cloudpickle as _cloudpickle
@@ -111,11 +111,18 @@ def p_value_udf(method: pd.Series, stat: pd.Series, a: pd.Series, b: pd.Series)
     return pd.Series(out)
 
 
-@F.pandas_udf(DoubleType())
-def poisson_draw_udf(seed: pd.Series, replicate: pd.Series, cell: pd.Series, mean: pd.Series) -> pd.Series:
-    """One Poisson(mean) draw per row from a generator seeded by (seed, replicate, cell)."""
-    out = np.zeros(len(mean))
-    for i, (s, r, c, m) in enumerate(zip(seed, replicate, cell, mean)):
+@F.pandas_udf(ArrayType(DoubleType()))
+def poisson_draws_udf(seed: pd.Series, cell: pd.Series, mean: pd.Series, n: pd.Series) -> pd.Series:
+    """Per row, ``n`` Poisson(mean) draws (one per replicate) from a generator seeded by (seed, cell).
+
+    One generator per cell draws every replicate's weight in a single vectorised call, so the
+    draws depend only on the seed and the cell, never on how rows are partitioned.
+    """
+    out = []
+    for s, c, m, k in zip(seed, cell, mean, n):
+        k = int(k)
         if m and m > 0:
-            out[i] = np.random.default_rng([int(s), int(r), int(c)]).poisson(float(m))
+            out.append(np.random.default_rng([int(s), int(c)]).poisson(float(m), size=k).astype(np.float64))
+        else:
+            out.append(np.zeros(k))
     return pd.Series(out)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe import config
@@ -43,19 +43,27 @@ def sweep_from_histogram(
         F.sum("_neg").alias("_N"),
     )
 
-    def above(k: Column, field: str) -> Column:
-        entries = F.filter(F.map_entries(F.col("_m")), lambda e: e["key"] >= k)
-        return F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + e["value"][field])
-
-    grid = F.transform(
+    # Dense per-index counts (at most 200 cells per group, whatever the number of pairs), then
+    # suffix sums down the grid: the counts at or above each threshold.  The window reuses the
+    # grouping's partitioning, so it adds a sort but no shuffle.
+    m = F.col("_m")
+    dense = F.transform(
         F.sequence(F.lit(1), F.lit(GRID_STEPS - 1)),
         lambda k: F.struct(
-            (k / F.lit(float(GRID_STEPS))).alias("threshold"),
-            above(k, "_pos").alias("tp"),
-            above(k, "_neg").alias("fp"),
+            k.alias("_k"),
+            F.coalesce(m[k]["_pos"], F.lit(0.0)).alias("_kpos"),
+            F.coalesce(m[k]["_neg"], F.lit(0.0)).alias("_kneg"),
         ),
     )
-    rows = per_group.select(*g, "_P", "_N", F.inline(grid))
+    w = Window.partitionBy(*g).orderBy(F.desc("_k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = per_group.select(*g, "_P", "_N", F.inline(dense)).select(
+        *g,
+        "_P",
+        "_N",
+        (F.col("_k") / F.lit(float(GRID_STEPS))).alias("threshold"),
+        F.sum("_kpos").over(w).alias("tp"),
+        F.sum("_kneg").over(w).alias("fp"),
+    )
     tp, fp = F.col("tp"), F.col("fp")
     fn, tn = F.col("_P") - tp, F.col("_N") - fp
     precision = F.coalesce(F.try_divide(tp, tp + fp), F.lit(0.0))
@@ -172,13 +180,12 @@ def bootstrap_optima(
     Resampling gives every pair an independent Poisson(1) weight, and the decision at
     every threshold depends on a pair only through its (label, grid index) cell, so a
     replicate needs only the total weight per cell: a sum of ``m`` Poisson(1) weights is
-    a single Poisson(m) draw.  One pass builds the histogram of at most 200 cells; draws
-    come from generators seeded by ``(seed, replicate, cell)``, so replicates are
-    reproducible and independent of partitioning, and the work does not grow with the
-    number of pairs.  With ``include_full`` the unweighted sample is replicate -1.
+    a single Poisson(m) draw.  One pass builds the histogram of at most 200 cells; each
+    cell's weights for all replicates come from one generator seeded by ``(seed, cell)``,
+    so replicates are reproducible and independent of partitioning, and the work does not
+    grow with the number of pairs.  With ``include_full`` the unweighted sample is replicate -1.
     """
     hist = histogram(pairs, (), score, label)
-    first = -1 if include_full else 0
     cells = hist.select(
         "_c",
         F.inline(
@@ -188,11 +195,14 @@ def bootstrap_optima(
             )
         ),
     ).where(F.col("_m") > 0)
-    reps = cells.select("*", F.explode(F.sequence(F.lit(first), F.lit(n_replicates - 1))).alias("replicate"))
     cell_id = F.col("_c") * 2 + F.col("_label")
-    draw = stats.poisson_draw_udf(F.lit(int(seed)), F.col("replicate") + 1, cell_id, F.col("_m"))
-    weighted = reps.select(
-        "replicate", "_c", "_label", F.when(F.col("replicate") < 0, F.col("_m")).otherwise(draw).alias("_w")
+    draws = stats.poisson_draws_udf(F.lit(int(seed)), cell_id, F.col("_m"), F.lit(int(n_replicates)))
+    if include_full:
+        # The unweighted count leads the array, so it lands at replicate -1.
+        draws = F.concat(F.array(F.col("_m")), draws)
+    first = -1 if include_full else 0
+    weighted = cells.select("_c", "_label", F.posexplode(draws).alias("_pos_i", "_w")).select(
+        "_c", "_label", (F.col("_pos_i") + first).alias("replicate"), "_w"
     )
     rep_hist = weighted.groupBy("replicate", "_c").agg(
         F.sum(F.when(F.col("_label") == 1, F.col("_w")).otherwise(0.0)).alias("_pos"),
