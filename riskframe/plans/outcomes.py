@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import config
-from riskframe.operators import calibration, conformal, ranking, thresholds
+from riskframe.operators import asof, calibration, conformal, ranking, thresholds
 from riskframe.sources.tables import Warehouse
 
 DECISION_THRESHOLD = 0.16
 
 
 def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``id, nct_id, model_version, top_shap_feature, score, label, period`` of every pair."""
+    """``id, nct_id, model_version, top_shap_feature, score, label, period, created_at`` of every pair."""
     w = Warehouse(spark, data_dir)
     trials = w.trials.where(F.col("overall_status").isin(*config.COHORT_STATUSES)).select(
         "nct_id", "overall_status", "start_date"
     )
-    log = w.prediction_log.select("id", "nct_id", "model_version", "top_shap_feature", "proba")
+    log = w.prediction_log.select("id", "nct_id", "model_version", "top_shap_feature", "proba", "created_at")
     d = F.col("start_date")
     calib_start, test_start = config.SPLIT_CUTS
     period = (
@@ -41,6 +41,7 @@ def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("proba").cast("double").alias("score"),
         (F.col("overall_status") != "COMPLETED").alias("label"),
         period.alias("period"),
+        "created_at",
     )
 
 
@@ -249,9 +250,8 @@ def calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Months follow the prediction's ``created_at`` (UTC); every period of trial start is
     included, so the series shows whether the served scores drift away from outcomes.
     """
-    w = Warehouse(spark, data_dir)
-    created = w.prediction_log.select("id", F.trunc(F.to_date("created_at"), "month").alias("month"))
-    pairs = scored_pairs(spark, data_dir).join(created, "id", "inner").where(F.col("month").isNotNull())
+    month = F.trunc(F.to_date("created_at"), "month")
+    pairs = scored_pairs(spark, data_dir).withColumn("month", month).where(F.col("month").isNotNull())
     ece = calibration.calibration_error(pairs, ["month"]).select("month", "ece")
     summary = pairs.groupBy("month").agg(
         F.count("*").cast("bigint").alias("n"),
@@ -259,3 +259,53 @@ def calibration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("label").cast("double")).alias("positive_rate"),
     )
     return summary.join(ece, "month", "inner").select("month", "n", "mean_score", "positive_rate", "ece")
+
+
+# ---- scores against the drift verdict in force -------------------------------------------
+
+
+def _with_verdict_in_force(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``created_at``) plus the drift run in force when each was served.
+
+    The verdict in force is the newest drift-log run (by creation time, then id) created at
+    or before the prediction; ``verdict`` is drifted, not_drifted or no_verdict (no run yet).
+    """
+    runs = Warehouse(spark, data_dir).drift_runs.select(
+        F.col("id").alias("drift_run_id"), F.col("created_at").alias("drift_run_at"), "drifted", "drift_share"
+    )
+    j = asof.latest_at_or_before(
+        rows, runs, "created_at", "drift_run_at", "drift_run_id", ["drift_run_id", "drifted", "drift_share"], prefix=""
+    )
+    verdict = (
+        F.when(F.col("drift_run_id").isNull(), "no_verdict")
+        .when(F.coalesce(F.col("drifted"), F.lit(False)), "drifted")
+        .otherwise("not_drifted")
+    )
+    return j.withColumn("verdict", verdict)
+
+
+def prediction_drift_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction with the drift verdict in force when it was served."""
+    log = Warehouse(spark, data_dir).prediction_log.select(
+        "id", "nct_id", "model_version", F.col("proba").cast("double").alias("score"), "created_at"
+    )
+    out = _with_verdict_in_force(spark, data_dir, log)
+    return out.select(
+        "id", "nct_id", "model_version", "score", "created_at",
+        "drift_run_id", "drift_run_at", "drifted", "drift_share", "verdict",
+    )
+
+
+def outcomes_by_drift_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality and calibration of served scores with known outcomes, per drift verdict in force.
+
+    Answers whether predictions served while the monitor said "drifted" turned out worse
+    than those served under a clean verdict.
+    """
+    pairs = _with_verdict_in_force(spark, data_dir, scored_pairs(spark, data_dir))
+    ranks = ranking.ranking_metrics(pairs, ["verdict"])
+    ece = calibration.calibration_error(pairs, ["verdict"]).select("verdict", "ece")
+    mean = pairs.groupBy("verdict").agg(F.avg("score").alias("mean_score"))
+    return ranks.join(ece, "verdict", "inner").join(mean, "verdict", "inner").select(
+        "verdict", "n", "prevalence", "mean_score", "average_precision", "roc_auc", "ece"
+    )

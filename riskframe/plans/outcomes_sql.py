@@ -209,3 +209,57 @@ SELECT m.month, count(*)::BIGINT AS n, avg(score)::DOUBLE AS mean_score, avg(lab
        any_value(e.ece)::DOUBLE AS ece
 FROM m JOIN e USING (month) GROUP BY m.month
 """
+
+# The drift run in force for each prediction: the newest run (by created_at, then id)
+# created at or before the prediction, found by comparing each prediction with every run.
+_VERDICT_IN_FORCE_SQL = """
+cand AS (
+  SELECT p.id AS pid, r.id AS drift_run_id, r.created_at AS drift_run_at, r.drifted, r.drift_share,
+         row_number() OVER (PARTITION BY p.id ORDER BY r.created_at DESC, r.id DESC) AS rn
+  FROM prediction_log p JOIN drift_runs r ON r.created_at <= p.created_at
+),
+force AS (SELECT * FROM cand WHERE rn = 1)
+"""
+
+_VERDICT_EXPR = """CASE WHEN f.drift_run_id IS NULL THEN 'no_verdict'
+            WHEN coalesce(f.drifted, false) THEN 'drifted' ELSE 'not_drifted' END"""
+
+PREDICTION_DRIFT_CONTEXT_SQL = f"""
+WITH {_VERDICT_IN_FORCE_SQL}
+SELECT p.id, p.nct_id, p.model_version, p.proba::DOUBLE AS score, p.created_at,
+       f.drift_run_id, f.drift_run_at, f.drifted, f.drift_share, {_VERDICT_EXPR} AS verdict
+FROM prediction_log p LEFT JOIN force f ON f.pid = p.id
+"""
+
+OUTCOMES_BY_DRIFT_VERDICT_SQL = f"""
+WITH {_VERDICT_IN_FORCE_SQL},
+base AS ({PAIRS_SQL}),
+pairs AS (SELECT b.*, {_VERDICT_EXPR} AS verdict FROM base b LEFT JOIN force f ON f.pid = b.id),
+s AS (SELECT verdict, score, count(*) FILTER (WHERE label) AS pos FROM pairs GROUP BY 1, 2),
+prec AS (
+  SELECT s.verdict, s.score, s.pos, count(*) FILTER (WHERE p.label) / count(*) AS precision
+  FROM s JOIN pairs p ON p.verdict = s.verdict AND p.score >= s.score
+  GROUP BY 1, 2, 3
+),
+tot AS (
+  SELECT verdict, count(*) AS n, count(*) FILTER (WHERE label) AS n_pos, count(*) FILTER (WHERE NOT label) AS n_neg,
+         avg(label::INTEGER) AS prevalence, avg(score) AS mean_score
+  FROM pairs GROUP BY 1
+),
+ap AS (SELECT verdict, sum(pos * precision) AS w FROM prec GROUP BY 1),
+auc AS (
+  SELECT a.verdict, sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END) AS w
+  FROM pairs a JOIN pairs b ON a.verdict = b.verdict AND a.label AND NOT b.label
+  GROUP BY 1
+),
+bins AS (
+  SELECT verdict, {BIN_SQL_EXPR} AS bin, count(*) AS nb, avg(score) AS ms, avg(label::INTEGER) AS pr
+  FROM pairs GROUP BY 1, 2
+),
+ece AS (SELECT verdict, sum(nb * abs(pr - ms)) / sum(nb) AS ece FROM bins GROUP BY 1)
+SELECT t.verdict, t.n::BIGINT AS n, t.prevalence::DOUBLE AS prevalence, t.mean_score::DOUBLE AS mean_score,
+       CASE WHEN t.n_pos > 0 THEN ap.w / t.n_pos END::DOUBLE AS average_precision,
+       CASE WHEN t.n_pos > 0 AND t.n_neg > 0 THEN coalesce(auc.w, 0) / (t.n_pos * t.n_neg) END::DOUBLE AS roc_auc,
+       ece.ece::DOUBLE AS ece
+FROM tot t LEFT JOIN ap USING (verdict) LEFT JOIN auc USING (verdict) LEFT JOIN ece USING (verdict)
+"""

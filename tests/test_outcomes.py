@@ -20,6 +20,8 @@ CASES = [
     ("confident_examples", O.confident_examples, S.CONFIDENT_EXAMPLES_SQL),
     ("error_themes", O.error_themes, S.ERROR_THEMES_SQL),
     ("calibration_by_month", O.calibration_by_month, S.CALIBRATION_BY_MONTH_SQL),
+    ("prediction_drift_context", O.prediction_drift_context, S.PREDICTION_DRIFT_CONTEXT_SQL),
+    ("outcomes_by_drift_verdict", O.outcomes_by_drift_verdict, S.OUTCOMES_BY_DRIFT_VERDICT_SQL),
 ]
 
 
