@@ -51,13 +51,20 @@ def parse_payloads(registry: DataFrame) -> DataFrame:
     )
 
 
+def is_trusted(payload: F.Column) -> F.Column:
+    """True when the completion type is exactly ACTUAL.
+
+    Read as a string without the type check of :func:`completion_type`: a number, boolean,
+    object or array never reads as the text ACTUAL, and a single reference to the parsed
+    payload keeps a filter from parsing it twice.
+    """
+    ctype = F.try_variant_get(_parsed(payload), config.COMPLETION_STRUCT_PATH + ".type", "string")
+    return F.coalesce(ctype == F.lit(config.TRUSTED_COMPLETION_TYPE), F.lit(False))
+
+
 def trusted_ids(registry: DataFrame) -> DataFrame:
     """Distinct ids with at least one payload whose completion type is exactly ACTUAL."""
-    return (
-        registry.where(completion_type(F.col("payload")) == F.lit(config.TRUSTED_COMPLETION_TYPE))
-        .select("nct_id")
-        .distinct()
-    )
+    return registry.where(is_trusted(F.col("payload"))).select("nct_id").distinct()
 
 
 def trusted_completion(trials: DataFrame, registry: DataFrame) -> DataFrame:
