@@ -304,8 +304,12 @@ def outcomes_by_drift_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = _with_verdict_in_force(spark, data_dir, scored_pairs(spark, data_dir))
     ranks = ranking.ranking_metrics(pairs, ["verdict"])
-    ece = calibration.calibration_error(pairs, ["verdict"]).select("verdict", "ece")
-    mean = pairs.groupBy("verdict").agg(F.avg("score").alias("mean_score"))
-    return ranks.join(ece, "verdict", "inner").join(mean, "verdict", "inner").select(
+    # Calibration error and mean score from one ten-bin reliability table per verdict.
+    table = calibration.reliability_table(pairs, ["verdict"])
+    calib = table.groupBy("verdict").agg(
+        (F.sum(F.col("n") * F.abs(F.col("positive_rate") - F.col("mean_score"))) / F.sum("n")).alias("ece"),
+        (F.sum(F.col("n") * F.col("mean_score")) / F.sum("n")).alias("mean_score"),
+    )
+    return ranks.join(calib, "verdict", "inner").select(
         "verdict", "n", "prevalence", "mean_score", "average_precision", "roc_auc", "ece"
     )
