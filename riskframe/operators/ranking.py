@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -71,12 +73,19 @@ def cumulative(
 
 
 def score_counts(pairs: DataFrame, group: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
-    """One row per ``(group, score)``: positives, negatives and rows."""
+    """One row per ``(group, score)``: positives, negatives and rows, saved to the shared folder.
+
+    The running sums read this table in three branches (bucket bounds, bucket totals, the
+    sums themselves); saving it once means the pairs behind it (a log scan and a join, or a
+    model's scoring) are computed once rather than per branch.
+    """
     y = F.col(label).cast("boolean")
-    return pairs.groupBy(*_group_cols(group), score).agg(
-        F.count_if(y).cast("double").alias("pos"),
-        F.count_if(~y).cast("double").alias("neg"),
-        F.count("*").cast("double").alias("cnt"),
+    return materialize(
+        pairs.groupBy(*_group_cols(group), score).agg(
+            F.count_if(y).cast("double").alias("pos"),
+            F.count_if(~y).cast("double").alias("neg"),
+            F.count("*").cast("double").alias("cnt"),
+        )
     )
 
 
