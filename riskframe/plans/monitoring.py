@@ -110,7 +110,10 @@ def training_feature_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """SHA-256 fingerprint of each stored row's canonical features and how many rows share it."""
     t = Warehouse(spark, data_dir).training_rows
-    hashed = t.select("nct_id", jsonfeat.fingerprint(F.col("features")).alias("features_hash"))
+    # Saved once: the counts and the join back both read it, and re-reading two narrow
+    # columns is cheaper than parsing every feature object twice.  The counts are
+    # pre-aggregated per hash, so a hash shared by many rows stays one row on that side.
+    hashed = materialize(t.select("nct_id", jsonfeat.fingerprint(F.col("features")).alias("features_hash")))
     counts = hashed.where(F.col("features_hash").isNotNull()).groupBy("features_hash").agg(
         F.count("*").cast("bigint").alias("n_same")
     )
