@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe import config
 from riskframe.operators.cohort import is_positive_status
+from riskframe.session import materialize
 from riskframe.sources import registry
 
 
@@ -129,15 +130,21 @@ def hindsight_sponsor_rate(
     )
 
 
-def primary_condition(trials: DataFrame, trial_conditions: DataFrame) -> DataFrame:
-    """Lowest condition key per trial among its bridge rows; bridge ids not in trials are ignored."""
-    bridge = trial_conditions.join(trials.select("nct_id"), "nct_id", "left_semi")
-    return bridge.groupBy("nct_id").agg(F.min("condition_key").alias("primary_condition_key"))
+def primary_condition(trial_conditions: DataFrame) -> DataFrame:
+    """Lowest condition key per trial id among its bridge rows."""
+    return trial_conditions.groupBy("nct_id").agg(F.min("condition_key").alias("primary_condition_key"))
 
 
 def condition_history(trials: DataFrame, trial_conditions: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Per trial: primary condition, its stored name and how many trials of it started earlier."""
-    rows = trials.select("nct_id", "start_date").join(primary_condition(trials, trial_conditions), "nct_id", "left")
+    """Per trial: primary condition, its stored name and how many trials of it started earlier.
+
+    Bridge ids that are not trials drop out in the left join from the trials.  The joined
+    rows are saved once: the history reads them twice (events and the join back), and
+    re-reading three narrow columns is cheaper than repeating the bridge aggregation.
+    """
+    rows = materialize(
+        trials.select("nct_id", "start_date").join(primary_condition(trial_conditions), "nct_id", "left")
+    )
     hist = group_history(rows, "primary_condition_key", "start_date", F.lit(False), F.lit(None).cast("date"))
     rarity = (
         F.when(F.col("primary_condition_key").isNull(), F.lit(None).cast("bigint"))
