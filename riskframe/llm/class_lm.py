@@ -12,56 +12,61 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import byte_texts, saved, slices, texts
+from riskframe.llm.common import saved, slices
 
-END = b" "  # no word is a space
-CHUNK = 48_000_000
+END = " "  # no word is a space
+CHUNK = 32_000_000
+
+
+def _words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """All words of a batch, A-Z lowered, and the number of words of each text."""
+    text = pc.ascii_trim_whitespace(pc.ascii_lower(batch.column("text")))
+    words = pc.ascii_split_whitespace(text)
+    lengths = np.where(pc.equal(text, "").to_numpy(zero_copy_only=False), 0, pc.list_value_length(words).to_numpy()).astype(np.int64)
+    flat = words.flatten()
+    return flat.filter(pc.not_equal(flat, "")), lengths
 
 
 @dataclass
 class Classes:
-    """Numbers of the clustered words, the end token last, and the class of each word.
+    """The clustered words, the class of each, and the number of classes.
 
     Two more classes hold the end token and all other words.
     """
 
-    words: dict[bytes, int]
+    words: pa.Array
     of: np.ndarray
     k: int
 
-    def sequence(self, batch: list[list[bytes]]) -> np.ndarray:
+    def sequence(self, flat: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """Word numbers of all texts, each followed by the end token, after one leading end token.
 
         The end token has number len(of), any word that is not clustered len(of) + 1.
         """
-        end, other = len(self.of), len(self.of) + 1
-        flat = chain.from_iterable(chain(words, (END,)) for words in batch)
-        return np.fromiter(chain((end,), map(self.words.get, flat, repeat(other))), np.int64)
+        ids = pc.index_in(flat, value_set=self.words).fill_null(len(self.of) + 1).to_numpy().astype(np.int64)
+        return np.insert(ids, np.append(0, np.cumsum(lengths)), len(self.of))
 
     def table(self) -> np.ndarray:
         return np.append(self.of, [self.k, self.k + 1])
 
 
-def _words(batch: pa.RecordBatch) -> list[list[bytes]]:
-    return [t.lower().split() for t in byte_texts(batch)]
-
-
 def count_words(train: DataFrame) -> DataFrame:
     """``word, n`` over all training texts, the end token included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, CHUNK):
-            flat = pa.array(chain.from_iterable(chain(words, (END,)) for words in _words(batch)), pa.binary())
-            found = flat.value_counts()
-            yield pa.record_batch([found.field("values"), found.field("counts")], ["word", "n"])
+            found = _words(batch)[0].value_counts()
+            yield pa.record_batch(
+                [pa.concat_arrays([found.field("values"), pa.array([END])]),
+                 pa.concat_arrays([found.field("counts"), pa.array([batch.num_rows])])], ["word", "n"])
 
-    return train.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return train.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def neighbour_counts(train: DataFrame, classes: Classes) -> np.ndarray:
@@ -76,7 +81,7 @@ def neighbour_counts(train: DataFrame, classes: Classes) -> np.ndarray:
         table, n = own.table(), len(own.of)
         total = np.zeros(n * width, np.int64)
         for batch in slices(batches, CHUNK):
-            ids = own.sequence(_words(batch))
+            ids = own.sequence(*_words(batch))
             kinds, left, right = table[ids], ids[:-1], ids[1:]
             for key in (left * width + kinds[1:], right * width + (own.k + 2) + kinds[:-1], left[left == right] * width + width - 1):
                 total += np.bincount(key[key < n * width], minlength=n * width)
@@ -134,7 +139,7 @@ def class_pairs(train: DataFrame, classes: Classes) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, total = shared.value, np.zeros(size * size, np.int64)
         for batch in slices(batches, CHUNK):
-            kinds = own.table()[own.sequence(_words(batch))]
+            kinds = own.table()[own.sequence(*_words(batch))]
             total += np.bincount(kinds[:-1] * size + kinds[1:], minlength=size * size)
         yield pa.record_batch([pa.array(np.arange(size * size)), pa.array(total)], ["slot", "n"])
 
@@ -158,10 +163,10 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     train = rows.where("NOT held_out")
     counts = saved(count_words(train), "word-counts")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = (F.col("n") >= max(min_share * n, 2)) & (F.col("word") != F.lit(bytearray(END)))
+    frequent = (F.col("n") >= max(min_share * n, 2)) & (F.col("word") != END)
     top = counts.where(frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])  # at most 1 / min_share words
     word_counts = top["n"].to_numpy().astype(float)
-    classes = Classes({w: i for i, w in enumerate([*top["word"].to_pylist(), END])}, np.arange(len(top)) % n_classes, n_classes)
+    classes = Classes(top["word"].combine_chunks().cast(pa.string()), np.arange(len(top)) % n_classes, n_classes)
     for _ in range(rounds if len(top) else 0):
         classes = Classes(classes.words, exchange(classes, word_counts, neighbour_counts(train, classes)), n_classes)
 
@@ -175,7 +180,7 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     base = np.append(np.log10(word_counts + 1), [0.0, 0.0])
 
     # Rarer words give up a discount each, which together is the probability of an unseen word.
-    rare = counts.where(~frequent & (F.col("word") != F.lit(bytearray(END))))
+    rare = counts.where(~frequent & (F.col("word") != END))
     n_rare, v_rare, once, twice = rare.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(once / max(once + 2 * twice, 1), 0.95)
@@ -186,23 +191,22 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
         """Per text one row with what is known here, and one row per distinct rarer word."""
         own, step, emit, base = model.value
         for batch in slices(batches, 16_000_000):
-            batch_texts = _words(batch)
-            keys = batch.column("row").to_pylist()
-            ids = own.sequence(batch_texts)
+            flat, lengths = _words(batch)
+            ids = own.sequence(flat, lengths)
             kinds = own.table()[ids]
-            ends = np.cumsum([len(t) + 1 for t in batch_texts])
-            begins = np.append(0, ends[:-1])
+            ends = np.cumsum(lengths + 1)
             ids = ids[1:]
-            sums = [np.add.reduceat(x, begins) for x in (step[kinds[:-1], kinds[1:]] + emit[ids], base[ids], (ids < len(own.of)).astype(float))]
-            flat = np.array(list(chain.from_iterable(chain(t, (END,)) for t in batch_texts)), object)
-            other = np.flatnonzero(ids == len(own.of) + 1)
-            doc = np.searchsorted(ends, other, "right")
-            pairs = pa.table({"row": pa.array(np.array(keys)[doc]), "word": pa.array(flat[other], pa.binary())})
+            sums = [np.add.reduceat(x, ends - lengths - 1) for x in (
+                step[kinds[:-1], kinds[1:]] + emit[ids], base[ids], (ids < len(own.of)).astype(float))]
+            other = pa.array(np.delete(ids, ends - 1) == len(own.of) + 1)
+            keys = batch.column("row")
+            pairs = pa.table({"row": keys.take(pa.array(np.repeat(np.arange(len(keys)), lengths))).filter(other), "word": flat.filter(other)})
             pairs = pairs.group_by(["row", "word"]).aggregate([([], "count_all")])
-            words = pa.array([END + str(k).encode() for k in keys], pa.binary())
+            # A word of its own keeps the text's row apart from all counted words.
+            alone = pc.binary_join_element_wise(END, keys.cast(pa.string()), "")
             yield pa.record_batch(
-                [batch.column("row"), words, pa.nulls(len(keys), pa.int64()), pa.array(ends - begins),
-                 *map(pa.array, sums), batch.column("doc_id"), batch.column("held_out")], names)
+                [keys, alone, pa.nulls(len(keys), pa.int64()), pa.array(lengths + 1), *map(pa.array, sums),
+                 batch.column("doc_id"), batch.column("held_out")], names)
             blank = [pa.nulls(len(pairs), t) for t in (pa.int64(), pa.float64(), pa.float64(), pa.float64())]
             for part in pairs.to_batches():
                 m = part.num_rows
@@ -211,11 +215,11 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
                      pa.nulls(m, batch.schema.field("doc_id").type), pa.nulls(m, pa.bool_())], names)
 
     names = ["row", "word", "times", "n_tokens", "score", "base", "known", "doc_id", "held_out"]
-    schema = f"row long, word binary, times long, n_tokens long, score double, base double, known double, doc_id {id_type}, held_out boolean"
+    schema = f"row long, word string, times long, n_tokens long, score double, base double, known double, doc_id {id_type}, held_out boolean"
     parts = rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(measure, schema)
     found = parts.join(counts, "word", "left")
     log_word = F.log10(F.when(F.col("n").isNull(), discount * v_rare + 1).otherwise(F.col("n") - discount) / (n_rare + 1))
-    ends = counts.where(F.col("word") == F.lit(bytearray(END))).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    ends = counts.where(F.col("word") == END).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     totals = found.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
         (F.sum(F.coalesce("known", F.when(F.col("n").isNotNull(), F.col("times")), F.lit(0.0))) + int(ends > 0)).cast("long").alias("n_known"),

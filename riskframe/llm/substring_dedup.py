@@ -129,7 +129,9 @@ def repeated_windows(rows: DataFrame, width: int, anchor: int) -> DataFrame:
             order = np.lexsort((two, one))
             new = np.append(True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0))
             n = np.minimum(np.diff(np.append(np.flatnonzero(new), len(new))), 2)
-            first, more = order[new], np.sort(order[~new])
+            # In reading order neighbours share a document, which compresses well.
+            reading = np.argsort(order[new])
+            first, n, more = order[new][reading], n[reading], np.sort(order[~new])
             # Rows of known repeats count as two; their keys only spread them.
             docs, begins = np.unique(row[more], return_index=True)
             packed = [a.tobytes() for a in np.split(at[more], begins[1:])] if len(more) else []

@@ -71,6 +71,6 @@ def test_exchange_moves_a_word_to_its_best_class():
                 table[left, 12] += left == right
             if right < 12:
                 table[right, 6 + kinds[left]] += 1
-        moved = class_lm.exchange(class_lm.Classes({}, of, 4), counts, table)
+        moved = class_lm.exchange(class_lm.Classes(None, of, 4), counts, table)
         options = [likelihood(np.append(b, of[1:])) for b in range(4)]
         assert options[moved[0]] == pytest.approx(max(options))
