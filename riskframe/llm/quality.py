@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import WHITE_SPACE, let, texts
+from riskframe.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
 
@@ -176,7 +177,7 @@ def hard_failures() -> Column:
 
 def keep_good_documents(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``df`` without documents that fail the fixed limits or a learned rule, columns unchanged."""
-    rules = fit_quality_rules(text_counts(df, id_col, text_col), labels)
+    rules = fit_quality_rules(materialize(text_counts(df, id_col, text_col)), labels)
     row = F.struct(*(df[c] for c in df.columns)).alias("row")
     counts = count_struct(F.coalesce(df[text_col], F.lit(""))).alias("counts")
     return df.select(row, counts).select("row", "counts.*").where(~hard_failures() & decision_list(rules)).select("row.*")
