@@ -31,7 +31,7 @@ from riskframe.operators.scoring import Bundle
 from riskframe.plans import store, warehouse
 from riskframe.session import digest, work_path
 from riskframe.sources import training_store
-from riskframe.sources.tables import Warehouse
+from riskframe.sources.tables import Warehouse, data_version
 
 ROWS_PER_PARTITION = 250_000
 DEFAULT_C = 1.0
@@ -46,10 +46,10 @@ def right_sized(df: DataFrame, n_rows: int) -> DataFrame:
 # ---- inputs -----------------------------------------------------------------------------
 
 
-def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored training rows with a label and split, features flattened and categorical nulls 'unknown'."""
-    flat = training_store.flatten(Warehouse(spark, data_dir).training_rows, None)
-    return encoding.prepared_rows(flat.where(F.col("split").isNotNull() & F.col("label").isNotNull()))
+def stored_rows(spark: SparkSession, data_dir: str, labelled: bool = True) -> DataFrame:
+    """Stored training rows with a split (and a label, for fits), flattened, categorical nulls 'unknown'."""
+    flat = training_store.flatten(Warehouse(spark, data_dir).training_rows, None).where(F.col("split").isNotNull())
+    return encoding.prepared_rows(flat.where(F.col("label").isNotNull()) if labelled else flat)
 
 
 def fitted_encoder(rows: DataFrame) -> encoding.FeatureEncoder:
@@ -182,29 +182,52 @@ def run_search(
     return spark.createDataFrame(out_rows, SEARCH_SCHEMA + ", model_path string"), enc
 
 
-def search_results(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, refresh: bool = False):
+def search_results(
+    spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, refresh: bool = False, families=training.FAMILIES
+):
     """``(trial table, result folder)`` of the search for these parameters, run (or resumed) when missing."""
-    base = work_path(spark, "search", digest(data_dir, n_trials, seed))
+    base = work_path(spark, "search", digest(data_dir, n_trials, seed, families, data_version(spark, data_dir, "training_rows")))
     if refresh:
         base = f"{base}/{store.new_version()}"
     result = base + "/result"
     if not store.path_has_data(spark, result + "/_SUCCESS"):
-        table, enc = run_search(spark, data_dir, base + "/tasks", n_trials, seed)
+        table, enc = run_search(spark, data_dir, base + "/tasks", n_trials, seed, families=families)
         spark.createDataFrame([(enc.to_json(),)], "encoder string").write.mode("overwrite").parquet(result + "/encoder")
         table.write.mode("overwrite").parquet(result + "/trials")
         store.mark_complete(spark, result)
     return spark.read.parquet(result + "/trials"), result
 
 
-def temporal_cv_search(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, refresh: bool = False) -> DataFrame:
+def temporal_cv_search(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, refresh: bool = False,
+                       families=training.FAMILIES) -> DataFrame:
     """Random search per family scored by mean average precision over expanding time folds of train."""
-    table, _ = search_results(spark, data_dir, n_trials, seed, refresh)
+    table, _ = search_results(spark, data_dir, n_trials, seed, refresh, families)
     return table.select("family", "trial", "params", "cv_average_precision", "test_average_precision", "best")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42) -> DataFrame:
+QUICK_FAMILIES = ("logistic", "forest")
+
+
+def linear_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The random search over the two families whose fits need no sequence of boosting rounds."""
+    return temporal_cv_search(spark, data_dir, families=QUICK_FAMILIES)
+
+
+def linear_forest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best logistic and forest model beside the majority baseline."""
+    return model_leaderboard(spark, data_dir, families=QUICK_FAMILIES)
+
+
+def linear_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients and importances of the best logistic and forest model."""
+    return model_importance(spark, data_dir, families=QUICK_FAMILIES)
+
+
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, families=training.FAMILIES
+) -> DataFrame:
     """Best trial per family beside the majority baseline (test positive rate)."""
-    table, _ = search_results(spark, data_dir, n_trials, seed)
+    table, _ = search_results(spark, data_dir, n_trials, seed, families=families)
     best = table.where("best").select("family", "trial", "cv_average_precision", "test_average_precision")
     stored = Warehouse(spark, data_dir).training_rows.where(F.col("label").isNotNull())
     test_rate = stored.where(F.col("split") == "test").agg(F.avg(F.col("label").cast("double"))).collect()[0][0]
@@ -232,7 +255,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str, n_trials: int = 8, see
     )
 
 
-def model_importance(spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42) -> DataFrame:
+def model_importance(
+    spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, families=training.FAMILIES
+) -> DataFrame:
     """Coefficients or normalised tree importances of each family's best model, largest magnitude first."""
     from pyspark.ml.classification import (
         GBTClassificationModel,
@@ -240,7 +265,7 @@ def model_importance(spark: SparkSession, data_dir: str, n_trials: int = 8, seed
         RandomForestClassificationModel,
     )
 
-    table, path = search_results(spark, data_dir, n_trials, seed)
+    table, path = search_results(spark, data_dir, n_trials, seed, families=families)
     enc = encoding.FeatureEncoder.from_json(spark.read.parquet(path + "/encoder").collect()[0]["encoder"])
     loaders = {
         "logistic": LogisticRegressionModel,
@@ -320,7 +345,7 @@ def _bundle_metrics(scored: DataFrame) -> DataFrame:
 
 def champion_bundle(spark: SparkSession, data_dir: str, refresh: bool = False) -> tuple[Bundle, DataFrame]:
     """The newest saved champion bundle for ``data_dir``, fitted and saved first when there is none."""
-    parts = ("bundles", "champion", digest(data_dir))
+    parts = ("bundles", "champion", digest(data_dir, data_version(spark, data_dir, "training_rows")))
     base = work_path(spark, *parts)
     found = None if refresh else store.latest_version(spark, base)
     if found:
@@ -353,8 +378,8 @@ def fit_champion(
 # ---- scoring and explanations --------------------------------------------------------------
 
 
-def _rows_for_scoring(spark: SparkSession, data_dir: str, splits_=None) -> DataFrame:
-    flat = training_store.flatten(Warehouse(spark, data_dir).training_rows, splits_)
+def _rows_for_scoring(spark: SparkSession, data_dir: str, splits=None) -> DataFrame:
+    flat = training_store.flatten(Warehouse(spark, data_dir).training_rows, splits)
     return encoding.prepared_rows(flat)
 
 
@@ -364,10 +389,10 @@ def _attributions(bundle: Bundle, scored: DataFrame) -> DataFrame:
     return attribution.tree_attributions(scored, "x", "nct_id", bundle.encoder.input_names, leaves, base)
 
 
-def tree_attribution(spark: SparkSession, data_dir: str, splits_=("test",), bundle: Bundle | None = None) -> DataFrame:
+def tree_attribution(spark: SparkSession, data_dir: str, splits=("test",), bundle: Bundle | None = None) -> DataFrame:
     """Exact tree Shapley values of the champion's uncalibrated log-odds per row and encoded input."""
     bundle = bundle or champion_bundle(spark, data_dir)[0]
-    scored = bundle.score(_rows_for_scoring(spark, data_dir, splits_), keep=["nct_id"])
+    scored = bundle.score(_rows_for_scoring(spark, data_dir, splits), keep=["nct_id"])
     return _attributions(bundle, scored)
 
 
@@ -397,7 +422,7 @@ def value_map(bundle: Bundle) -> F.Column:
 
 
 def score_table(
-    spark: SparkSession, data_dir: str, splits_=None, top_n: int = 5, bundle: Bundle | None = None
+    spark: SparkSession, data_dir: str, splits=None, top_n: int = 5, bundle: Bundle | None = None
 ) -> DataFrame:
     """Full prediction record of every stored row: probability, band, coverage, decision, top factors, summary.
 
@@ -406,7 +431,7 @@ def score_table(
     bundle = bundle or champion_bundle(spark, data_dir)[0]
     leaves, _ = _leaves(bundle, spark)
     shown = [*bundle.encoder.numeric, *config.BOOLEAN_FEATURES, *config.CATEGORICAL_FEATURES, config.CONDITION_FEATURE]
-    scored = bundle.score(_rows_for_scoring(spark, data_dir, splits_), keep=["nct_id", *shown])
+    scored = bundle.score(_rows_for_scoring(spark, data_dir, splits), keep=["nct_id", *shown])
     joined = attribution.top_contributors(
         scored, "x", "nct_id", bundle.encoder.input_names, _parents(bundle), leaves, top_n,
         passthrough=["proba", "p", *shown],
@@ -441,13 +466,13 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_attribution(
-    spark: SparkSession, data_dir: str, rolled: bool = True, bundle: Bundle | None = None
+    spark: SparkSession, data_dir: str, rolled_up: bool = True, bundle: Bundle | None = None
 ) -> DataFrame:
     """Mean absolute attribution per feature over the test rows, largest first."""
     bundle = bundle or champion_bundle(spark, data_dir)[0]
     leaves, _ = _leaves(bundle, spark)
     scored = bundle.score(_rows_for_scoring(spark, data_dir, ("test",)), keep=["nct_id"])
-    agg = attribution.mean_abs_attribution(scored, "x", bundle.encoder.input_names, _parents(bundle, rolled), leaves)
+    agg = attribution.mean_abs_attribution(scored, "x", bundle.encoder.input_names, _parents(bundle, rolled_up), leaves)
     # One row per feature: the ranking window runs over that small table.
     rank = F.row_number().over(Window.orderBy(F.desc("mean_abs"), F.asc("feature"))).cast("int")
     return agg.select("feature", "mean_abs", rank.alias("rank"))
@@ -538,16 +563,16 @@ def coefficient_comparison(spark: SparkSession, data_dir: str, C: float = DEFAUL
     return spark.createDataFrame(rows, "regime string, feature string, coefficient double")
 
 
-def linear_attribution(spark: SparkSession, data_dir: str, splits_=("test",), C: float = DEFAULT_C) -> DataFrame:
+def linear_attribution(spark: SparkSession, data_dir: str, splits=("test",), C: float = DEFAULT_C) -> DataFrame:
     """Per row and encoded input of a logistic model fitted on train: ``w_j * (x_j - mean_j)``."""
-    rows = stored_rows(spark, data_dir)
-    enc, model, _ = _fit_logistic(rows, C)
+    rows = stored_rows(spark, data_dir, labelled=False)
+    enc, model, _ = _fit_logistic(rows.where(F.col("label").isNotNull()), C)
     arr = enc.as_array(rows, "x", keep=["nct_id", "split"])
     means_row = arr.where(F.col("split") == "train").agg(
         *[F.avg(F.col("x")[j]).alias(f"m{j}") for j in range(len(enc.input_names))]
     ).collect()[0]
     means = [means_row[f"m{j}"] or 0.0 for j in range(len(enc.input_names))]
-    target = arr.where(F.col("split").isin(*splits_))
+    target = arr.where(F.col("split").isin(*splits))
     return attribution.linear_attributions(
         target, "x", "nct_id", enc.input_names, model.coefficients.toArray().tolist(), means
     )

@@ -13,9 +13,14 @@ from riskframe import config
 from riskframe.functions import text
 from riskframe.operators import cohort, features, history, splits
 from riskframe.plans import store
-from riskframe.session import digest
+from riskframe.session import digest, work_path
 from riskframe.sources import registry, training_store
-from riskframe.sources.tables import Warehouse
+from riskframe.sources.tables import Warehouse, data_version
+
+SNAPSHOT_TABLES = ("trials", "trial_conditions", "conditions", "sponsors", "registry_studies")
+
+
+DEFAULT_RUN_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def sponsor_point_in_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +63,13 @@ def build_raw_features(spark: SparkSession, data_dir: str, as_of: dt.date = conf
 def raw_feature_snapshot(
     spark: SparkSession, data_dir: str, as_of: dt.date = config.DEFAULT_AS_OF, refresh: bool = False
 ) -> DataFrame:
-    """Raw cohort feature rows, written once as a snapshot and reused unless ``refresh``."""
+    """Raw cohort feature rows, saved as a snapshot and reused until the tables change or ``refresh`` is set."""
     return store.reuse_or_write(
         spark,
         lambda: build_raw_features(spark, data_dir, as_of),
         "snapshots",
         "raw_features",
-        digest(data_dir, as_of),
+        digest(data_dir, as_of, data_version(spark, data_dir, *SNAPSHOT_TABLES)),
         refresh=refresh,
     )
 
@@ -130,9 +135,10 @@ def prepare_training_build(
     data_dir: str,
     as_of: dt.date = config.DEFAULT_AS_OF,
     median_scope: str = "train",
+    refresh: bool = False,
 ) -> TrainingBuild:
     """Fit the medians and vocabulary on train rows and apply them to every cohort row."""
-    raw = raw_feature_snapshot(spark, data_dir, as_of)
+    raw = raw_feature_snapshot(spark, data_dir, as_of, refresh)
     eng = features.engineer_features(raw)
     train = eng.where(F.col("split") == "train")
     scope = train if median_scope == "train" else eng
@@ -162,36 +168,52 @@ def build_training_table(
     spark: SparkSession,
     data_dir: str,
     as_of: dt.date = config.DEFAULT_AS_OF,
-    run_time: dt.datetime | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
     write: bool = True,
+    refresh: bool = False,
 ) -> DataFrame:
-    """Engineered, imputed, split and encoded training rows; also saves state and upserts them."""
-    build = prepare_training_build(spark, data_dir, as_of)
-    if write:
-        save_fitted_state(spark, build, data_dir)
-        stored = Warehouse(spark, data_dir).training_rows
-        merged = training_store.merge(
-            training_store.pack(build.built), stored, run_time or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-        )
-        store.write_new_version(merged, "tables", "training_rows", digest(data_dir))
-    return build.built
+    """Engineered, imputed, split and encoded training rows.
+
+    Unless ``write`` is off, the rows are saved once and returned from that copy; the fitted
+    state, the report per split and the merged training table are saved with them.
+    """
+    build = prepare_training_build(spark, data_dir, as_of, refresh=refresh)
+    if not write:
+        return build.built
+    save_fitted_state(spark, build, data_dir)
+    path = store.write_new_version(build.built, "tables", "built_rows", digest(data_dir))
+    built = spark.read.parquet(path)
+    store.append(split_report(built).withColumn("snapshot", F.lit(path)), "logs", "training_splits")
+    merged = training_store.merge(training_store.pack(built), latest_training_rows(spark, data_dir), run_time)
+    store.write_new_version(merged, *_training_store(spark, data_dir))
+    return built
+
+
+def _training_store(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    return "tables", "training_rows", digest(data_dir, data_version(spark, data_dir, "training_rows"))
+
+
+def latest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as the last upsert left it, or the given table before the first one."""
+    found = store.latest_version(spark, work_path(spark, *_training_store(spark, data_dir)))
+    return spark.read.parquet(found) if found else Warehouse(spark, data_dir).training_rows
 
 
 def training_table_upsert(
     spark: SparkSession,
     data_dir: str,
     as_of: dt.date = config.DEFAULT_AS_OF,
-    run_time: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
     write: bool = True,
 ) -> DataFrame:
     """Stored training table merged with the newly built rows, written as a new snapshot."""
     build = prepare_training_build(spark, data_dir, as_of)
-    stored = Warehouse(spark, data_dir).training_rows
+    stored = latest_training_rows(spark, data_dir)
     packed = training_store.pack(build.built)
     merged = training_store.merge(packed, stored, run_time)
     if not write:
         return merged
-    path = store.write_new_version(merged, "tables", "training_rows", digest(data_dir))
+    path = store.write_new_version(merged, *_training_store(spark, data_dir))
     report = training_store.upsert_report(packed, stored).withColumn("snapshot", F.lit(path))
     store.append(report, "logs", "training_upserts")
     return spark.read.parquet(path)
@@ -204,10 +226,10 @@ def training_table_diff(spark: SparkSession, data_dir: str, as_of: dt.date = con
 
 
 def training_features_flat(
-    spark: SparkSession, data_dir: str, splits_: Sequence[str] = config.SPLITS
+    spark: SparkSession, data_dir: str, splits: Sequence[str] = config.SPLITS
 ) -> DataFrame:
     """Chosen splits of the stored training table with one typed column per feature."""
-    return training_store.flatten(Warehouse(spark, data_dir).training_rows, splits_)
+    return training_store.flatten(Warehouse(spark, data_dir).training_rows, splits)
 
 
 def label_rate_by_period(spark: SparkSession, data_dir: str, as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.session import digest
+
 TRIALS = "trials"
 TRIAL_CONDITIONS = "trial_conditions"
 CONDITIONS = "conditions"
@@ -35,6 +37,35 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _status(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, fs
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the table is a folder of part files rather than one file."""
+    hpath, fs = _status(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def data_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Digest of the names, sizes and change times of the tables' files.
+
+    Saved results carry it in their key, so they are rebuilt once their input has changed.
+    """
+    files = []
+    for name in names:
+        hpath, fs = _status(spark, table_path(data_dir, name))
+        if not fs.exists(hpath):
+            continue
+        found = fs.listFiles(hpath, True)
+        while found.hasNext():
+            f = found.next()
+            files.append((name, f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return digest(*sorted(files))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
