@@ -94,7 +94,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "llm", f"archive-{uuid.uuid4().hex}")
     warc.write_archive(pages, path)
     return warc.read_archive(spark, path).select(
-        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type",
+        "page_id", "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(pages.schema["page_id"].dataType).alias("refers_to"))
 
 

@@ -45,30 +45,31 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         F.concat(F.lit("Content-Length: "), F.col("length").cast("string")))
     records.select("page_id", "digest", lines.alias("header")).write.parquet(f"{path}/headers")
 
-    # One copy of each payload: the rows of its first page, reduced to one where they repeat.
-    chosen = first.select("digest", F.col("first_id"))
-    copies = rows.join(chosen, (rows["digest"] == chosen["digest"]) & rows["page_id"].eqNullSafe(chosen["first_id"]), "left_semi")
-    copies.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    # Copies are merged within each task before they are shuffled.
+    rows.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The original records: ``page_id, header, payload, payload_digest, record_type, refers_to``.
+    """The original records: ``page_id, header, payload, payload_bytes, payload_digest, record_type, refers_to``.
 
-    ``payload_digest`` is computed from the payload read; a record whose header states
-    another digest or length fails the job.
+    Size and digest are computed once per stored payload, before records join it; a record
+    whose header states others fails the job.  Readers that leave out ``payload`` do not move it.
     """
     headers = spark.read.parquet(f"{path}/headers")
-    records = headers.join(spark.read.parquet(f"{path}/payloads"), "digest")
+    payloads = spark.read.parquet(f"{path}/payloads").select(
+        "digest", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        sha1_base32(F.col("payload")).alias("payload_digest"))
+    records = headers.join(payloads, "digest")
 
     def field(name: str) -> Column:
         value = F.regexp_extract("header", rf"(?m)^{name}: (.*?)\r?$", 1)
         return F.when(value != "", value)
 
     read = records.select(
-        "page_id", "header", "payload", sha1_base32(F.col("payload")).alias("payload_digest"),
+        "page_id", "header", "payload", "payload_bytes", "payload_digest",
         field("WARC-Type").alias("record_type"), F.regexp_extract("header", r"WARC-Refers-To: <urn:page:(.*)>", 1).alias("refers_to"))
     stated = F.concat(F.lit("sha1:"), F.col("payload_digest")) == field("WARC-Payload-Digest")
-    whole = F.octet_length("payload").cast("string") == field("Content-Length")
+    whole = F.col("payload_bytes").cast("string") == field("Content-Length")
     checked = F.when(stated & whole, F.col("payload_digest")).otherwise(
         F.raise_error(F.lit("archived payload does not match its header")).cast("string"))
     return read.withColumn("payload_digest", checked).withColumn("refers_to", F.when(F.col("refers_to") != "", F.col("refers_to")))
