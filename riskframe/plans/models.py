@@ -205,22 +205,22 @@ def temporal_cv_search(spark: SparkSession, data_dir: str, n_trials: int = 8, se
     return table.select("family", "trial", "params", "cv_average_precision", "test_average_precision", "best")
 
 
-QUICK_FAMILIES = ("logistic", "forest")
+LINEAR = ("logistic",)
 
 
-def linear_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The random search over the two families whose fits need no sequence of boosting rounds."""
-    return temporal_cv_search(spark, data_dir, families=QUICK_FAMILIES)
+def logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The random search over the regularisation of the logistic model alone."""
+    return temporal_cv_search(spark, data_dir, families=LINEAR)
 
 
-def linear_forest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best logistic and forest model beside the majority baseline."""
-    return model_leaderboard(spark, data_dir, families=QUICK_FAMILIES)
+def logistic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best logistic model of the search beside the majority baseline."""
+    return model_leaderboard(spark, data_dir, families=LINEAR)
 
 
-def linear_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients and importances of the best logistic and forest model."""
-    return model_importance(spark, data_dir, families=QUICK_FAMILIES)
+def logistic_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the best logistic model of the search, largest magnitude first."""
+    return model_importance(spark, data_dir, families=LINEAR)
 
 
 def model_leaderboard(
