@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import config
+from riskframe.operators.features import FrozenMedians
 
 ROLLED_UP_PARENTS = config.CATEGORICAL_FEATURES
 
@@ -40,8 +41,7 @@ class FeatureEncoder:
         categorical: Sequence[str] = config.CATEGORICAL_FEATURES,
     ) -> FeatureEncoder:
         """Medians of numerics and levels of categoricals from the train rows (a few values each)."""
-        aggs = [F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in numeric]
-        aggs += [F.array_sort(F.collect_set(F.col(c))).alias(f"l_{c}") for c in categorical]
+        aggs = [F.array_sort(F.collect_set(F.col(c))).alias(f"l_{c}") for c in categorical]
         if vocabulary is None:
             counts = (
                 train.where(~F.col(config.CONDITION_FEATURE).isin(config.OTHER, config.UNKNOWN))
@@ -52,7 +52,8 @@ class FeatureEncoder:
             )
             vocabulary = [r[0] for r in counts.collect()]
         row = train.agg(*aggs).collect()[0]
-        medians = {c: row[f"m_{c}"] for c in numeric}
+        fitted = FrozenMedians.fit(train, numeric).values
+        medians = {c: fitted[c] for c in numeric}
         levels = {c: list(row[f"l_{c}"] or []) for c in categorical}
         cond: list[str] = []
         for v in [*vocabulary, config.OTHER, config.UNKNOWN]:

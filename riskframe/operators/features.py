@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe import config
 from riskframe.functions import text
-from riskframe.operators import cohort, history, splits
+from riskframe.operators import cohort, history, ranking, splits
 
 RAW_COLUMNS = (
     "nct_id",
@@ -110,22 +110,11 @@ class FrozenMedians:
     @staticmethod
     def table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per column: exact median (mean of the two middle values) and non-null count."""
-        aggs = []
-        for c in columns:
-            aggs.append(F.median(F.col(c).cast("double")).alias(f"m_{c}"))
-            aggs.append(F.count(F.col(c)).alias(f"n_{c}"))
-        wide = rows.agg(*aggs)
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"m_{c}").cast("double").alias("median"),
-                    F.col(f"n_{c}").cast("bigint").alias("n_non_null"),
-                )
-                for c in columns
-            ]
-        )
-        return wide.select(F.inline(entries))
+        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+        found = ranking.exact_percentiles(rows.select(F.inline(entries)), "column_name", "value", [0.5])
+        names = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+        return names.join(found, "column_name", "left").select(
+            "column_name", F.get("percentiles", F.lit(0)).alias("median"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_non_null"))
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> FrozenMedians:

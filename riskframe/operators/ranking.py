@@ -72,6 +72,27 @@ def cumulative(
     return out.drop(*drop)
 
 
+def exact_percentiles(values: DataFrame, key: str, value: str, shares: Sequence[float]) -> DataFrame:
+    """``key, n, percentiles`` per key: exact percentiles of its non-null values, linearly interpolated.
+
+    Equal values are counted first and running sums over the counts locate the ranks, so no task
+    holds all values of a key.
+    """
+    present = values.where(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("value"))
+    counts = materialize(present.groupBy(key, "value").agg(F.count("*").alias("cnt")))
+    totals = counts.groupBy(key).agg(F.sum("cnt").alias("n"))
+    placed = cumulative(counts, [key], "value", ["cnt"], with_next=True).join(totals, key)
+    found = []
+    for share in shares:
+        place = F.lit(float(share)) * (F.col("n") - 1)
+        low = F.floor(place)
+        inside = (low < F.col("cum_cnt")) & (low >= F.col("cum_cnt") - F.col("cnt"))
+        between = (low + 1 - place) * F.col("value") + (place - low) * F.col("next_value")
+        exact = (place == low) | (low + 1 < F.col("cum_cnt"))
+        found.append(F.max(F.when(inside, F.when(exact, F.col("value")).otherwise(between))))
+    return placed.groupBy(key).agg(F.first("n").alias("n"), F.array(*found).alias("percentiles"))
+
+
 def score_counts(pairs: DataFrame, group: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """One row per ``(group, score)``: positives, negatives and rows, saved to the shared folder.
 

@@ -118,6 +118,17 @@ def ablation_sets(
     return test_rows.unionByName(honest_rows).unionByName(leaky_rows)
 
 
+def time_rank(rows: DataFrame, order: Sequence[str] = ("start_year", "start_quarter", "nct_id"), id_prefix: int = 7) -> DataFrame:
+    """Add ``rank``, 0-based in the given order (nulls first).
+
+    The last column is a text id; rows are numbered within one period and id prefix, so no
+    task sorts a whole year.
+    """
+    *period, last = order
+    return global_rank(
+        rows, bucket=[*map(F.col, period), F.substring(last, 1, id_prefix)], order=[F.col(c).asc_nulls_first() for c in order])
+
+
 def expanding_folds(
     rows: DataFrame,
     order: Sequence[str] = ("start_year", "start_quarter", "nct_id"),
@@ -133,8 +144,7 @@ def expanding_folds(
     m = n // (n_folds + 1)
     if m == 0:
         return rows.sparkSession.createDataFrame([], "fold int, nct_id string, role string, rank bigint")
-    first = order[0]
-    ranked = global_rank(rows, bucket=[F.col(first)], order=[F.col(c).asc_nulls_first() for c in order])
+    ranked = time_rank(rows, order)
     folds = F.sequence(F.lit(0), F.lit(n_folds - 1))
     exploded = ranked.select(key, "rank", F.explode(folds).alias("fold"))
     lo = F.lit(n) - (F.lit(n_folds) - F.col("fold")) * F.lit(m)

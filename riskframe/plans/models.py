@@ -79,11 +79,7 @@ def _search_frames(spark: SparkSession, data_dir: str, n_folds: int = 5):
     enc = fitted_encoder(rows)
     train = rows.where(F.col("split") == "train")
     pos_w, total_w = training.positive_weight(train)
-    ranked_train = splits.global_rank(
-        train.select("nct_id", "start_year", "start_quarter"),
-        bucket=[F.col("start_year")],
-        order=[F.col("start_year").asc_nulls_first(), F.col("start_quarter").asc_nulls_first(), F.col("nct_id")],
-    ).select("nct_id", "rank")
+    ranked_train = splits.time_rank(train.select("nct_id", "start_year", "start_quarter")).select("nct_id", "rank")
     encoded = training.with_label_and_weight(
         enc.transform(rows, training.FEATURES_COL, keep=["nct_id", "label", "split"]), pos_w
     )
@@ -233,11 +229,7 @@ def model_leaderboard(
     test_rate = stored.where(F.col("split") == "test").agg(F.avg(F.col("label").cast("double"))).collect()[0][0]
     rows = stored_rows(spark, data_dir).where(F.col("split") == "train")
     n = rows.count()
-    ranked = splits.global_rank(
-        rows.select("nct_id", "label", "start_year", "start_quarter"),
-        bucket=[F.col("start_year")],
-        order=[F.col("start_year").asc_nulls_first(), F.col("start_quarter").asc_nulls_first(), F.col("nct_id")],
-    )
+    ranked = splits.time_rank(rows.select("nct_id", "label", "start_year", "start_quarter"))
     fold_rates = []
     for lo, m in _fold_bounds(n):
         fold_rates.append(
@@ -647,9 +639,14 @@ def drift_gated_retrain(
     force: bool = False,
     feature_version: str = config.FEATURE_PIPELINE_VERSION,
     production_version: str = config.FEATURE_PIPELINE_VERSION,
+    verdicts: DataFrame | None = None,
 ) -> DataFrame:
-    """Fit a candidate when the newest drift verdict (highest id) says drifted, or when forced; never promote."""
-    runs = Warehouse(spark, data_dir).drift_runs
+    """Fit a candidate when the newest drift verdict (highest id) says drifted, or when forced; never promote.
+
+    ``verdicts`` replaces the stored ``drift_runs``; pass :func:`riskframe.plans.monitoring.all_verdicts`
+    to include the runs that :func:`riskframe.plans.monitoring.drift_job` has logged.
+    """
+    runs = Warehouse(spark, data_dir).drift_runs if verdicts is None else verdicts
     latest = runs.agg(F.max_by(F.struct("id", "drifted"), "id").alias("r")).collect()[0]["r"]
     latest_id = latest["id"] if latest else None
     drifted = bool(latest["drifted"]) if latest and latest["drifted"] is not None else False

@@ -438,6 +438,20 @@ def append_drift_verdict(
     store.append(row, "logs", "drift_runs")
 
 
+def all_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, drifted, created_at`` of the stored verdicts and, numbered after them, those logged by :func:`drift_job`."""
+    columns = ["id", "drifted", "created_at"]
+    stored = Warehouse(spark, data_dir).drift_runs.select(*columns)
+    path = work_path(spark, "logs", "drift_runs")
+    if not store.path_has_data(spark, path):
+        return stored
+    last = stored.agg(F.max("id")).first()[0] or 0
+    # One row per monitor run, so a single window is small.
+    order = Window.orderBy("created_at", "run_id")
+    logged = spark.read.parquet(path).withColumn("id", (F.row_number().over(order) + last).cast(stored.schema["id"].dataType))
+    return stored.unionByName(logged.select(*columns))
+
+
 def drift_severity(
     spark: SparkSession, data_dir: str, source: str = "training", as_of: dt.datetime = DEFAULT_LOG_AS_OF,
     lookback_days: int = 7,

@@ -14,49 +14,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import drift
+from riskframe.operators.ranking import exact_percentiles
 from riskframe.streaming.sources import job_paths, latest_rows, run_update_query, table_stream
 
 UNSEEN = "__unseen__"
 VALUE_BIN_LIMIT = 20
 
 
-def frozen_bins(train_long: DataFrame) -> DataFrame:
-    """One row per feature: ``by_value`` flag, the train values (value bins) and decile edges.
-
-    Values are collected only for value-binned features, whose count is bounded (at most
-    20 for numerics; the categorical levels otherwise).
-    """
-    stats = train_long.groupBy("feature").agg(
-        F.min("is_num").alias("numeric"),
-        F.count_distinct("cat").alias("n_values"),
-        F.percentile(F.col("num"), [k / 10 for k in range(1, 10)]).alias("_edges"),
-    )
+def bin_rules(train_long: DataFrame) -> DataFrame:
+    """One row per feature: ``by_value``, or the nine train deciles as ``edges``."""
+    stats = train_long.groupBy("feature").agg(F.min("is_num").alias("numeric"), F.count_distinct("cat").alias("n_values"))
+    deciles = exact_percentiles(train_long, "feature", "num", [k / 10 for k in range(1, 10)])
     by_value = ~F.col("numeric") | (F.col("n_values") <= VALUE_BIN_LIMIT)
-    stats = stats.select("feature", by_value.alias("by_value"), F.when(~by_value, F.col("_edges")).alias("edges"))
-    value_features = stats.where("by_value").select("feature")
-    values = (
-        train_long.select("feature", "cat")
-        .join(F.broadcast(value_features), "feature", "left_semi")
-        .distinct()
-        .groupBy("feature")
-        .agg(F.array_sort(F.collect_list("cat")).alias("values"))
-    )
-    return stats.join(values, "feature", "left")
+    return stats.join(deciles, "feature", "left").select(
+        "feature", by_value.alias("by_value"), F.when(~by_value, F.col("percentiles")).alias("edges"))
+
+
+def _edge_bin() -> Column:
+    return F.concat(F.lit("b"), F.size(F.filter(F.col("edges"), lambda e: e < F.col("num"))).cast("string"))
 
 
-def bin_label(bins_joined: DataFrame) -> Column:
-    value_bin = F.when(F.array_contains(F.col("values"), F.col("cat")), F.col("cat")).otherwise(F.lit(UNSEEN))
-    edge_bin = F.concat(F.lit("b"), F.size(F.filter(F.col("edges"), lambda e: e < F.col("num"))).cast("string"))
-    return F.when(F.col("by_value"), value_bin).otherwise(edge_bin)
+def train_bins(train_long: DataFrame, rules: DataFrame) -> DataFrame:
+    """``feature, bin, n_train``: the train rows of every bin; the values of a value-binned feature are its bins."""
+    placed = train_long.join(F.broadcast(rules), "feature")
+    label = F.when(F.col("by_value"), F.col("cat")).otherwise(_edge_bin())
+    return placed.groupBy("feature", label.alias("bin")).agg(F.count("*").alias("n_train"))
 
 
-def run(spark: SparkSession, data_dir: str, bins: DataFrame, window: str = "7 days", watermark: str = "30 days") -> dict[str, str]:
-    paths = job_paths(spark, "drift", data_dir, window)
+def run(
+    spark: SparkSession, data_dir: str, rules: DataFrame, train: DataFrame, version: str,
+    window: str = "7 days", watermark: str = "30 days",
+) -> dict[str, str]:
+    """Start (or resume) the counts for one ``version`` of the frozen bins."""
+    paths = job_paths(spark, "drift", data_dir, window, version)
     stream = table_stream(spark, data_dir, "prediction_log").where(F.col("features").isNotNull())
     long = drift.long_features(stream.select("features", "created_at"), batch=F.col("created_at")).withColumnRenamed(
         "batch", "created_at"
     )
-    binned = long.join(F.broadcast(bins), "feature", "inner").withColumn("bin", bin_label(long))
+    known = train.select("feature", F.col("bin").alias("cat"), F.lit(True).alias("known"))
+    value_bin = F.when(F.col("known"), F.col("cat")).otherwise(F.lit(UNSEEN))
+    binned = long.join(F.broadcast(rules), "feature").join(known, ["feature", "cat"], "left").withColumn(
+        "bin", F.when(F.col("by_value"), value_bin).otherwise(_edge_bin()))
     counts = (
         binned.withWatermark("created_at", watermark)
         .groupBy(F.window("created_at", window).alias("w"), "feature", "bin")
@@ -67,10 +65,9 @@ def run(spark: SparkSession, data_dir: str, bins: DataFrame, window: str = "7 da
     return paths
 
 
-def report(spark: SparkSession, paths: dict[str, str], train_long: DataFrame, bins: DataFrame, threshold: float = 0.1) -> DataFrame:
+def report(spark: SparkSession, paths: dict[str, str], train: DataFrame, threshold: float = 0.1) -> DataFrame:
     """Per (window, feature): rows, JS distance against train and the drift flag."""
-    train = train_long.join(F.broadcast(bins), "feature", "inner").withColumn("bin", bin_label(train_long))
-    ref = train.groupBy("feature", "bin").agg(F.count("*").alias("nr"))
+    ref = train.withColumnRenamed("n_train", "nr")
     ref_tot = ref.groupBy("feature").agg(F.sum("nr").alias("tr"))
     ref = ref.join(ref_tot, "feature").select("feature", "bin", (F.col("nr") / F.col("tr")).alias("sr"))
     cur = latest_rows(spark, paths["output"], ["window_start", "window_end", "feature", "bin"])
