@@ -69,7 +69,7 @@ def piece_table(rows: DataFrame, model) -> DataFrame:
 
 
 def count_tokens(df: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 min_share: float = 5e-6) -> DataFrame:
+                 min_share: float = 1e-6) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` per input row; a null text counts as empty.
 
     Pre-tokens that make up at least ``min_share`` of the corpus are joined by broadcast, at

@@ -40,7 +40,7 @@ def test_token_counts_equal_the_library(spark, folder):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     df, rows = documents(spark)
     want = sorted((str(k), len(t.encode()), len(library.encode(t))) for k, t in rows)
-    for min_share in (5e-6, 0.01, 1.1):  # all pre-tokens frequent, some, none
+    for min_share in (1e-6, 0.01, 1.1):  # all pre-tokens frequent, some, none
         got = token_counts.count_tokens(df, path, min_share=min_share).collect()
         assert sorted((str(r.doc_id), r.n_bytes, r.n_tokens) for r in got) == want
 
