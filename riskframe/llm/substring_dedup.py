@@ -126,6 +126,7 @@ def repeated_windows(rows: DataFrame, width: int, anchor: int) -> DataFrame:
             if not found:
                 continue
             row, at, one, two = map(np.concatenate, zip(*found))
+            two = two.astype(np.uint32)
             order = np.lexsort((two, one))
             new = np.append(True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0))
             n = np.minimum(np.diff(np.append(np.flatnonzero(new), len(new))), 2)
@@ -136,17 +137,17 @@ def repeated_windows(rows: DataFrame, width: int, anchor: int) -> DataFrame:
             docs, begins = np.unique(row[more], return_index=True)
             packed = [a.tobytes() for a in np.split(at[more], begins[1:])] if len(more) else []
             keys = batch.column("text_key").to_numpy()[docs].astype(np.int64).view(np.uint64)
-            own = _mix(keys + STEP), _mix(docs.astype(np.uint64) + STEP)
+            own = _mix(keys + STEP), _mix(docs.astype(np.uint64) + STEP).astype(np.uint32)
             places = pa.array(np.append(row[first], docs))
             single = pa.Array.from_buffers(pa.binary(4), len(first), [None, pa.py_buffer(at[first].tobytes())]).cast(pa.binary())
             yield pa.record_batch(
                 [batch.column("doc_id").take(places), batch.column("text_key").take(places),
                  pa.concat_arrays([single, pa.array(packed, pa.binary())]),
-                 pa.array(np.append(one[first], own[0]).view(np.int64)), pa.array(np.append(two[first], own[1]).view(np.int64)),
+                 pa.array(np.append(one[first], own[0]).view(np.int64)), pa.array(np.append(two[first], own[1]).view(np.int32)),
                  pa.array(np.append(n, np.full(len(docs), 2)).astype(np.int32))],
                 ["doc_id", "text_key", "starts", "one", "two", "n"])
 
-    found = rows.mapInArrow(suspects, f"doc_id {id_type}, text_key long, starts binary, one long, two long, n int")
+    found = rows.mapInArrow(suspects, f"doc_id {id_type}, text_key long, starts binary, one long, two int, n int")
     total = F.sum("n").over(Window.partitionBy("one", "two"))
     return found.withColumn("total", total).where("total > 1").groupBy("doc_id", "text_key").agg(
         F.collect_list("starts").alias("starts"))
@@ -157,7 +158,8 @@ def remove_repeats(df: DataFrame, width: int = 35, anchor: int = 8, id_col: str
 
     Every word inside a repeated window goes, the first occurrence too; the rest is joined by
     single spaces.  A null text counts as empty; a repeated row counts as another occurrence.
-    Windows are compared by two independent 64-bit hashes of their word sequence.
+    Windows are compared by 96 bits of two independent hashes of their word sequence: among
+    10^13 windows the chance that any two different ones agree is below one in a thousand.
     """
     if not 0 < anchor <= width:
         raise ValueError("anchor must lie between 1 and width")
