@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe import config
 from riskframe.functions import jsonfeat
 from riskframe.operators import requests
 from riskframe.plans import models, serving, store
@@ -80,6 +81,15 @@ def test_stream_scoring_matches_batch(spark, small_bundle):
     assert again == len(logged)
 
 
+def test_aligned_requests_get_the_hash_of_scored_ones(spark, small_bundle):
+    d, bundle, _ = small_bundle
+    packed = jsonfeat.pack_features(config.FEATURE_COLUMNS)
+    aligned = serving.align_request_features(spark, d, bundle=bundle).select(
+        "request_id", jsonfeat.fingerprint(packed).alias("features_hash"))
+    logged = serving.stream_scoring(spark, d, bundle=bundle).select("request_id", "features_hash")
+    assert sorted(aligned.collect()) == sorted(logged.collect())
+
+
 def _hash(spark, text):
     return spark.createDataFrame([(text,)], "f string").select(jsonfeat.fingerprint(F.col("f"))).collect()[0][0]
 
