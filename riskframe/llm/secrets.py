@@ -38,9 +38,14 @@ class CharacterClass:
 
 
 # Random strings of a class lie above these bits per character in a 20-character window;
-# long words, numbers and identifiers lie below or match no class.
+# long words, numbers and identifiers lie below or match no class.  Words with one number,
+# as in windows10professionaledition, are as varied as random lower-case strings, so those
+# need digits in two places.
 CLASSES = (
     CharacterClass(r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+$", 2.9),
+    CharacterClass(r"^ASIA[A-Z0-9]{16}$", 3.0),  # temporary access keys
+    CharacterClass(r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", 3.45),
+    CharacterClass(r"^(?=[a-z]*[0-9]+[a-z]+[0-9])[a-z0-9]+$", 3.5),
     CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7),
 )
 
@@ -52,6 +57,8 @@ ALLOWED = (
 )
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# Letters and digits next to a separator, such as the last part of a path, also count by themselves.
+PART = r"(?<=[+/_=-])[A-Za-z0-9]{20,}+|(?<![A-Za-z0-9])[A-Za-z0-9]{20,}+(?=[+/_=-])"
 
 
 def _located(text: Column, pattern: str, rank: int) -> Column:
@@ -138,8 +145,12 @@ def _entropy_spans(text: Column, known: Column, classes, allowed, window: int) -
         touches = F.exists(known, lambda s: (s["start"] < place["end"]) & (place["start"] < s["end"]))
         return F.when(~touches, let(F.substr(text, place["start"] + 1, place["end"] - place["start"]), measured))
 
-    spans = F.transform(_located(text, CANDIDATE, rank), judge)
-    return F.filter(spans, lambda s: s["start"].isNotNull()).cast(SPAN)
+    def widest(spans: Column) -> Column:
+        return F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o != s) & (o["start"] <= s["start"]) & (s["end"] <= o["end"])))
+
+    places = F.concat(_located(text, CANDIDATE, rank), _located(text, PART, rank))
+    found = F.filter(F.transform(places, judge), lambda s: s["start"].isNotNull())
+    return let(found, widest).cast(SPAN)
 
 
 def scan_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20,
