@@ -3,7 +3,8 @@
 Three patterns find assignments, access keys and long hexadecimal strings.  Beside them,
 every long unbroken string is read with a sliding window whose Shannon entropy is kept up to
 date from the counts of the characters entering and leaving it.  What counts as high depends
-on the string's character class, and an allow-list suppresses well-known harmless shapes.
+on the string's character class.  Known shapes and an allow-list of harmless ones are left out
+of these strings, and the rest of each string is still read.
 Everything is a column expression: one pass over the texts, no shuffle.
 """
 
@@ -49,11 +50,14 @@ CLASSES = (
     CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7),
 )
 
+# Harmless wherever they stand; what stands beside them is still scanned.  A telltale word
+# covers all letters and digits around it.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUID
-    r"(?i)example|sample|dummy|placeholder|changeme|xxxx",
-    r"(?i)0123456789|abcdefgh",
-    r"^(sha1|sha256|sha384|sha512|md5)[-_=]",  # integrity digests
+    r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])",  # UUID
+    r"(?<![A-Za-z0-9])[A-Za-z0-9]*(?i:example|sample|dummy|placeholder|changeme|xxxx|0123456789|abcdefgh)[A-Za-z0-9]*",
+    r"wJalrXUtnFEMI/K7MDENG",  # start of the secret key that AWS documentation shows
+    r"(?<![A-Za-z0-9])(?:sha1|sha256|sha384|sha512|md5)[-_=]"  # integrity digests, hexadecimal or base64
+    r"(?:[0-9a-fA-F]+(?![A-Za-z0-9+/])|(?:[A-Za-z0-9+/]{22}|[A-Za-z0-9+/]{27}|[A-Za-z0-9+/]{43}|[A-Za-z0-9+/]{64}|[A-Za-z0-9+/]{86})(?![A-Za-z0-9+/])=*)",
 )
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
@@ -127,8 +131,22 @@ def high_entropy_part(candidate: Column, min_entropy: Column, window: int = 20)
     return let(F.transform(letters, lambda c: F.ascii(c) - low), scan)
 
 
-def _entropy_spans(text: Column, known: Column, classes, allowed, window: int) -> Column:
-    """High-entropy parts of long strings that no known span touches."""
+def _blank(text: Column, spans: Column) -> Column:
+    """``text`` with sorted ``spans`` overwritten by spaces; every other character keeps its place."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(done: Column, s: Column) -> Column:
+        at = done["at"]
+        piece = F.array(F.substr(text, at + 1, F.greatest(s["start"] - at, F.lit(0))),
+                        F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0))))
+        return F.struct(F.greatest(at, s["end"]).alias("at"), F.concat(done["parts"], piece).alias("parts"))
+
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def _entropy_spans(text: Column, classes, window: int) -> Column:
+    """High-entropy parts of long strings."""
     rank = KINDS.index("entropy")
 
     def judge(place: Column) -> Column:
@@ -136,14 +154,11 @@ def _entropy_spans(text: Column, known: Column, classes, allowed, window: int) -
             bound = F.lit(None).cast("double")
             for kind in reversed(classes):
                 bound = F.when(candidate.rlike(kind.pattern), kind.min_entropy).otherwise(bound)
-            if allowed:
-                bound = F.when(candidate.rlike("|".join(f"(?:{p})" for p in allowed)), None).otherwise(bound)
             part = let(bound, lambda least: F.when(least.isNotNull(), high_entropy_part(candidate, least, window)))
             return let(part, lambda p: F.struct(
                 (place["start"] + p["first"]).alias("start"), F.lit(rank).alias("rank"), (place["start"] + p["last"]).alias("end")))
 
-        touches = F.exists(known, lambda s: (s["start"] < place["end"]) & (place["start"] < s["end"]))
-        return F.when(~touches, let(F.substr(text, place["start"] + 1, place["end"] - place["start"]), measured))
+        return let(F.substr(text, place["start"] + 1, place["end"] - place["start"]), measured)
 
     def widest(spans: Column) -> Column:
         return F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o != s) & (o["start"] <= s["start"]) & (s["end"] <= o["end"])))
@@ -174,7 +189,9 @@ def find_spans(text: Column, window: int = 20, classes: tuple[CharacterClass, ..
     known = F.when(text.rlike(f"{ASSIGNMENT}|{ACCESS_KEY}|{LONG_HEX}"), located.cast(SPAN)).otherwise(none)
 
     def add(base: Column) -> Column:
-        more = F.when(text.rlike(CANDIDATE), _entropy_spans(text, base, classes, allowed, window)).otherwise(none)
+        harmless = _located(text, "|".join(f"(?:{p})" for p in allowed), KINDS.index("entropy")) if allowed else none
+        rest = let(F.array_sort(F.concat(base, harmless)), lambda spans: _blank(text, spans))
+        more = F.when(text.rlike(CANDIDATE), let(rest, lambda t: _entropy_spans(t, classes, window))).otherwise(none)
         return F.struct(base.alias("known"), F.array_sort(F.concat(base, more)).alias("found"))
 
     return let(known, add)
