@@ -2,7 +2,9 @@
 
 Every word w of class c after a word of class b has probability P(c | b) * P(w | c).  Classes
 come from exchange clustering: a word moves to the class that raises the likelihood of the
-training text most, judged from the classes of its neighbours.  Words that make up a fixed
+training text most, judged from the classes of its neighbours.  Words move in blocks, and the
+neighbours' classes are counted anew before each block: words that all move at once keep
+following each other's old classes and never settle.  Words that make up a fixed
 share of all tokens are clustered; their number is bounded by that share's inverse, at every
 corpus size.  All rarer words and unseen ones form one class of their own, in which each keeps
 the probability of its own corpus count.
@@ -69,37 +71,63 @@ def count_words(train: DataFrame) -> DataFrame:
     return train.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def neighbour_counts(train: DataFrame, classes: Classes) -> np.ndarray:
-    """Per clustered word: next classes, previous classes, and how often the word follows itself.
+def encode(train: DataFrame, classes: Classes) -> DataFrame:
+    """The word numbers of each text and its end token, as 32-bit integers in ``ids``."""
+    shared = train.sparkSession.sparkContext.broadcast(classes)
 
-    The matrix has one row per clustered word, so its size is bounded like their number.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, CHUNK // 2):
+            flat, lengths = _words(batch)
+            ids = shared.value.sequence(flat, lengths)[1:].astype(np.int32)
+            places = np.append(0, 4 * np.cumsum(lengths + 1)).astype(np.int32)
+            buffers = [None, pa.py_buffer(places), pa.py_buffer(ids)]
+            yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(lengths), buffers)], ["ids"])
+
+    return train.select("text").mapInArrow(write, "ids binary")
+
+
+def class_counts(encoded: DataFrame, classes: Classes, words: range) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours of the given words, and how often each class follows each other one.
+
+    The first matrix has one row per given word: next classes, previous classes, and how often
+    the word follows itself.  Its size is bounded like the number of clustered words.
     """
-    shared, width = train.sparkSession.sparkContext.broadcast(classes), 2 * (classes.k + 2) + 1
+    size, end = classes.k + 2, len(classes.of)
+    width, n_slots = 2 * size + 1, len(words) * (2 * size + 1)
+    row = np.full(end + 2, -1)
+    row[words] = np.arange(len(words))
+    shared = encoded.sparkSession.sparkContext.broadcast((classes.table(), row))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        table, n = own.table(), len(own.of)
-        total = np.zeros(n * width, np.int64)
+        table, row = shared.value
+        total = np.zeros(n_slots + size * size, np.int64)
         for batch in slices(batches, CHUNK):
-            ids = own.sequence(*_words(batch))
-            kinds, left, right = table[ids], ids[:-1], ids[1:]
-            for key in (left * width + kinds[1:], right * width + (own.k + 2) + kinds[:-1], left[left == right] * width + width - 1):
-                total += np.bincount(key[key < n * width], minlength=n * width)
+            ids = np.frombuffer(b"".join([np.int32(end).tobytes(), *batch.column("ids").to_pylist()]), np.int32)
+            kinds, rows = table[ids], row[ids]
+            left, right = np.flatnonzero(rows[:-1] >= 0), np.flatnonzero(rows[1:] >= 0)
+            same = left[ids[left] == ids[left + 1]]
+            for key in (rows[left] * width + kinds[left + 1], rows[right + 1] * width + size + kinds[right],
+                        rows[same] * width + width - 1, n_slots + kinds[:-1] * size + kinds[1:]):
+                total += np.bincount(key, minlength=len(total))
         slot = np.flatnonzero(total)
         yield pa.record_batch([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
 
-    sums = train.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    matrix = np.zeros(len(classes.of) * width)
-    matrix[sums["slot"].to_numpy()] = sums["n"].to_numpy()
-    return matrix.reshape(-1, width)
+    sums = encoded.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(n_slots + size * size)
+    total[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    return total[:n_slots].reshape(-1, width), total[n_slots:].reshape(size, size)
 
 
 def _h(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange(classes: Classes, counts: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-    """New classes after offering every word its best class once, most frequent words first.
+def exchange(classes: Classes, counts: np.ndarray, neighbours: np.ndarray, words: range | None = None,
+             pairs: np.ndarray | None = None) -> np.ndarray:
+    """New classes after offering each of ``words`` its best class once, most frequent words first.
+
+    ``neighbours`` has one row for each of them.  Without ``words`` all are offered one, and
+    the counts of class ``pairs`` follow from their neighbours.
 
     The gain is the exact change of the class bigram likelihood, sum of n log n over class
     pairs less twice that over classes, with the neighbours' classes as last counted.
@@ -107,10 +135,14 @@ def exchange(classes: Classes, counts: np.ndarray, neighbours: np.ndarray) -> np
     k, size = classes.k, classes.k + 2
     of = classes.of.copy()
     after, before, itself = neighbours[:, :size], neighbours[:, size:-1], neighbours[:, -1]
-    pairs, totals = np.zeros((size, size)), np.bincount(of, counts, size)
-    np.add.at(pairs, of, after)
-    for c in (k, k + 1):  # rows of the two fixed classes, known from their right neighbours
-        pairs[c] = np.bincount(of, before[:, c], size)
+    totals = np.bincount(of, counts, size)
+    if words is None:
+        words, pairs = range(len(of)), np.zeros((size, size))
+        np.add.at(pairs, of, after)
+        for c in (k, k + 1):  # rows of the two fixed classes, known from their right neighbours
+            pairs[c] = np.bincount(of, before[:, c], size)
+    else:
+        pairs = pairs.copy()
 
     def shift(c: int, sign: int) -> None:
         pairs[c] += sign * right
@@ -118,8 +150,9 @@ def exchange(classes: Classes, counts: np.ndarray, neighbours: np.ndarray) -> np
         pairs[c, c] += sign * s
         totals[c] += sign * n
 
-    for w, (old, n, s) in enumerate(zip(of.tolist(), counts, itself)):
-        right, left = after[w].copy(), before[w].copy()
+    for row, w in enumerate(words):
+        old, n, s = of[w], counts[w], itself[row]
+        right, left = after[row].copy(), before[row].copy()
         right[old] -= s
         left[old] -= s
         shift(old, -1)
@@ -132,30 +165,38 @@ def exchange(classes: Classes, counts: np.ndarray, neighbours: np.ndarray) -> np
     return of
 
 
-def class_pairs(train: DataFrame, classes: Classes) -> np.ndarray:
-    """How often each class follows each other one."""
-    shared, size = train.sparkSession.sparkContext.broadcast(classes), classes.k + 2
+def settle(encoded: DataFrame, classes: Classes, counts: np.ndarray, rounds: int | None = None,
+           blocks: int = 4, least_rise: float = 1e-3) -> tuple[Classes, np.ndarray]:
+    """Moves words until a round raises the likelihood by ``least_rise`` nats a token at most.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, total = shared.value, np.zeros(size * size, np.int64)
-        for batch in slices(batches, CHUNK):
-            kinds = own.table()[own.sequence(*_words(batch))]
-            total += np.bincount(kinds[:-1] * size + kinds[1:], minlength=size * size)
-        yield pa.record_batch([pa.array(np.arange(size * size)), pa.array(total)], ["slot", "n"])
-
-    pairs = np.zeros(size * size)
-    for slot, n in train.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
-        pairs[slot] = n
-    return pairs.reshape(size, size)
+    Returns the classes of the highest likelihood and how often each follows each other one.
+    ``rounds`` ends the search earlier.
+    """
+    parts = [range(b, len(classes.of), blocks) for b in range(blocks)]
+    best, done = None, 0
+    while True:
+        neighbours, pairs = class_counts(encoded, classes, parts[0])
+        likelihood = _h(pairs).sum() - _h(pairs.sum(0)).sum() - _h(pairs.sum(1)).sum()
+        rise = np.inf if best is None else likelihood - best[0]
+        if rise > 0:
+            best = likelihood, classes, pairs
+        if rise <= least_rise * pairs.sum() or done == rounds or not len(classes.of):
+            return best[1:]
+        for part in parts:
+            if part.start:
+                neighbours, pairs = class_counts(encoded, classes, part)
+            classes = Classes(classes.words, exchange(classes, counts, neighbours, part, pairs), classes.k)
+        done += 1
 
 
 def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", n_classes: int = 32,
-                rounds: int = 2, min_share: float = 5e-6) -> DataFrame:
+                rounds: int | None = None, min_share: float = 5e-6) -> DataFrame:
     """Log10 probabilities of every text under a model of the texts that are not ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` per input
     row.  ``base_score`` is that of add-one word frequencies, ``score`` that of the class model.
     A null text counts as empty and scores its end token; a null ``held_out`` is false.
+    Words change classes until the likelihood settles, or for ``rounds`` rounds at most.
     """
     spark = df.sparkSession
     rows = df.select(df[id_col].alias("doc_id"), F.coalesce(df[text_col], F.lit("")).alias("text"),
@@ -167,11 +208,9 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     top = counts.where(frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])  # at most 1 / min_share words
     word_counts = top["n"].to_numpy().astype(float)
     classes = Classes(top["word"].combine_chunks().cast(pa.string()), np.arange(len(top)) % n_classes, n_classes)
-    for _ in range(rounds if len(top) else 0):
-        classes = Classes(classes.words, exchange(classes, word_counts, neighbour_counts(train, classes)), n_classes)
+    classes, pairs = settle(saved(encode(train, classes), "word-numbers"), classes, word_counts, rounds)
 
     # Transitions are mixed with one count spread by class frequency.
-    pairs = class_pairs(train, classes)
     size = n_classes + 2
     share = (pairs.sum(0) + 1) / (pairs.sum() + size)
     step = np.log10((pairs + share) / (pairs.sum(1, keepdims=True) + 1))

@@ -38,6 +38,14 @@ def test_scores(spark):
     assert sum(r.score for r in held_rows) > 0.75 * sum(r.base_score for r in held_rows)
 
 
+def test_classes_settle_by_default(spark):
+    """More rounds than the default takes change no score."""
+    df, _ = documents(spark, two_languages())
+    scores = [{r.doc_id: r.score for r in class_lm.score_texts(df, F.lit(False), n_classes=8, **more).collect()}
+              for more in ({}, {"rounds": 40})]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_probabilities_after_a_word_add_up(spark):
     """Scores of all one-word texts over seen words and one unseen word, less their shared ends."""
     train = ["a b c a b", "b c d e", "a a f"]
