@@ -149,10 +149,11 @@ def encode_texts(df: DataFrame, rank_file: str, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(data.value)
-        for batch in slices(batches, 4_000_000):
+        for batch in slices(batches, 2_000_000):
             ids = bpe.encode_batch(batch.column("text").to_pylist())
             decoded = pa.array(map(bpe.decode, ids), pa.binary())
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
+        bpe.memo.clear()  # workers outlive their tasks
 
     rows = texts(df, id_col, text_col)
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, decoded binary")

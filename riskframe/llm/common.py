@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import filterfalse
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,16 +68,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 class Memo(dict):
-    """Remembers ``compute`` for distinct keys, asked for in batches; starts anew when full."""
+    """Remembers ``compute`` for distinct keys, asked for in batches; starts anew beyond ``max_bytes``.
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 1_000_000):
+    The bound covers keys, values and their dictionary slots; the keys of one batch may exceed it.
+    """
+
+    SLOT = 100
+
+    def __init__(self, compute: Callable[[list], Iterable], max_bytes: int = 24_000_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.max_bytes, self.used = compute, max_bytes, 0
 
     def learn(self, keys: Iterable[Hashable]) -> None:
-        keys = list(keys)
-        missing = list(set(filterfalse(self.__contains__, keys)))
-        if len(self) + len(missing) > self.limit:
+        if self.used > self.max_bytes:
             self.clear()
-            missing = list(set(keys))
-        self.update(zip(missing, self.compute(missing)))
+        missing = list(set(filterfalse(self.__contains__, keys)))
+        values = list(self.compute(missing))
+        self.used += sum(map(getsizeof, missing)) + sum(map(getsizeof, values)) + self.SLOT * len(missing)
+        self.update(zip(missing, values))
+
+    def clear(self) -> None:
+        super().clear()
+        self.used = 0

@@ -93,7 +93,7 @@ def pack_documents(df: DataFrame, tokenizer_file: str, end_id: int = 2, longest:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition.value)
-        for batch in slices(batches, 8_000_000):
+        for batch in slices(batches, 2_000_000):
             rows, starts, lengths, pieces, totals = [], [], [], [], []
             for row, ids in enumerate(tokenizer.encode_batch(byte_texts(batch))):
                 ids, at = ids + end, 0
@@ -108,6 +108,7 @@ def pack_documents(df: DataFrame, tokenizer_file: str, end_id: int = 2, longest:
                 [batch.column("doc_id").take(pa.array(rows)), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
                  pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
                 ["doc_id", "start", "length", "ids", "doc_tokens"])
+        tokenizer.memo.clear()  # workers outlive their tasks
 
     rows = texts(df, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
