@@ -35,8 +35,7 @@ def _tokenizer(name: str) -> str:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets per document: counts by kind and the place of every finding."""
     found = secrets.scan_secrets(_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(secrets.KINDS[:3])]
+    counts = [F.size(F.filter("known", secrets.of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(secrets.spans_text(F.col("known")), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("found")).alias("spans"))
 

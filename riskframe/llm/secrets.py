@@ -11,6 +11,7 @@ Everything is a column expression: one pass over the texts, no shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -197,6 +198,11 @@ def find_spans(text: Column, window: int = 20, classes: tuple[CharacterClass, ..
     return let(known, add)
 
 
+def of_kind(kind: str) -> Callable[[Column], Column]:
+    """A test for spans of one kind, to filter arrays of them."""
+    return lambda span: span["rank"] == KINDS.index(kind)
+
+
 def spans_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined."""
     kinds = F.array(*map(F.lit, KINDS))
