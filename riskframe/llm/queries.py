@@ -12,6 +12,7 @@ from riskframe.llm import (
     byte_bpe,
     class_lm,
     exact_dedup,
+    minhash,
     packing,
     quality,
     secrets,
@@ -101,3 +102,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from every document as parts of passages of 35 words found elsewhere too."""
     cleaned = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), width=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of texts that share at least 85% of their five-word shingles."""
+    return minhash.near_duplicate_sets(_table(spark, data_dir, "documents"), width=5, percent=85)
