@@ -7,9 +7,11 @@ tables would take.  A pair at the lowest accepted similarity shares some key unl
 one collection fail: with the defaults, 2 times in 100,000.
 
 Equal sets are merged first.  Sets with a common key are candidates, and every link is confirmed on
-the full shingle sets.  First each set is compared with one other set per key.  In crowded keys
-that leaves pairs open; those of different groups so far are then compared too, if the sizes and
-a parity sketch of the sets, exact bounds both, allow the similarity.
+the full shingle sets.  First each set is compared with the most central one of each of its keys,
+the one that shares most keys with others, such as the original of many edited copies.  In crowded
+keys that leaves pairs open; those of different groups so far are then compared too, each at the
+first key it shares, if the sizes and a parity sketch of the sets, exact bounds both, allow the
+similarity.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from riskframe.session import materialize
 
 BANDS = 12  # per collection
 ROWS = 3  # minhashes per band
-SKETCH_WORDS = 4  # of 64 parity bits
+SKETCH_WORDS = 16  # of 64 parity bits
 
 _random = np.random.default_rng(11)
 FACTORS = _random.integers(0, 1 << 64, 2 * BANDS * ROWS, np.uint64) | np.uint64(1)
@@ -70,7 +72,7 @@ def bands(found: np.ndarray) -> np.ndarray:
 
 
 def parity_sketch(found: np.ndarray) -> np.ndarray:
-    """For each of 256 places whether an odd number of elements falls on it.
+    """For each of 1024 places whether an odd number of elements falls on it.
 
     Two sets differ in at least as many elements as their sketches in bits.
     """
@@ -95,11 +97,11 @@ def described_texts(rows: DataFrame, width: int) -> DataFrame:
 
 
 def table_keys(sets: DataFrame) -> DataFrame:
-    """``key, node``: every band of the first collection joined with every one of the second."""
+    """``key, i, j, node``: every band of the first collection joined with every one of the second."""
     place = F.posexplode(F.slice("bands", 1, BANDS)).alias("i", "one")
     halves = sets.select("node", place, F.slice("bands", BANDS + 1, BANDS).alias("others"))
     return halves.select("node", "i", "one", F.posexplode("others").alias("j", "two")).select(
-        F.xxhash64("i", "one", "j", "two").alias("key"), "node")
+        F.xxhash64("i", "one", "j", "two").alias("key"), F.col("i").cast("byte").alias("i"), F.col("j").cast("byte").alias("j"), "node")
 
 
 def _possible(percent: int) -> Column:
@@ -110,6 +112,13 @@ def _possible(percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * apart <= (100 - percent) * (a + b))
 
 
+def _first_shared() -> Column:
+    """Whether bands ``i`` and ``j`` are the first of their collections that sets ``a`` and ``b`` share."""
+    same = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
+    return (F.array_position(F.slice(same, 1, BANDS), True) == F.col("i") + 1) & (
+        F.array_position(F.slice(same, BANDS + 1, BANDS), True) == F.col("j") + 1)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``pairs`` (a, b) whose full shingle sets are similar enough, by the texts of ``rows``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,30 +146,30 @@ def confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame, width: int, pe
 def near_duplicate_links(sets: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """``a, b``: enough confirmed links between ``sets`` to connect all that are linked."""
     keys = table_keys(sets)
-    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    shared = saved(keys.join(heads, "key").select("key", "node", "head"), "shared-keys")
-    about = sets.select("node", F.struct("n_shingles", "sketch").alias("about"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(keys.join(sizes, "key"), "shared-keys")  # most sets share none
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    central = shared.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("head"))
+    about = sets.select("node", F.struct("n_shingles", "sketch", "bands").alias("about"))
 
     def possible(pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(about.select(F.col("node").alias(f"{side}_node"), F.col("about").alias(side)), f"{side}_node")
         return pairs.where(_possible(percent)).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
 
-    first = shared.where("head < node").select(F.col("head").alias("a_node"), F.col("node").alias("b_node")).distinct()
-    links = confirmed(possible(first), sets, rows, width, percent)
+    first = shared.join(central, "key").where("head <> node").select(F.col("head").alias("a_node"), F.col("node").alias("b_node"))
+    links = confirmed(possible(first.distinct()), sets, rows, width, percent)
 
-    # Sets of one key that are still in different groups; pairs with the key's head were compared above.
+    # Sets of one key that are still in different groups.
     groups = components(links)
-    placed = shared.join(groups, "node", "left").select(
-        "key", "node", "head", F.coalesce("root", "node").alias("root"))
-    open_keys = placed.groupBy("key").agg(
-        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")).where("x < y AND n > 2").select("key")
-    left = saved(placed.join(open_keys, "key", "left_semi").where("head < node").join(about, "node"), "open-keys")
-    a = left.select("key", F.col("node").alias("a_node"), F.col("root").alias("a_root"), F.col("about").alias("a"))
-    b = left.select("key", F.col("node").alias("b_node"), F.col("root").alias("b_root"), F.col("about").alias("b"))
-    more = a.join(b, "key").where((F.col("a_node") < F.col("b_node")) & (F.col("a_root") != F.col("b_root")) & _possible(percent))
-    more = more.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-    return links.unionByName(confirmed(more, sets, rows, width, percent))
+    placed = shared.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    open_keys = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
+    left = saved(placed.join(open_keys.select("key"), "key", "left_semi").join(about, "node"), "open-keys")
+    a, b = (left.select("key", "i", "j", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "root")), F.col("about").alias(side))
+            for side in "ab")
+    apart = (F.col("a_node") < F.col("b_node")) & (F.col("a_root") != F.col("b_root"))
+    more = a.join(b, ["key", "i", "j"]).where(apart & _possible(percent) & _first_shared())
+    return links.unionByName(confirmed(more.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), sets, rows, width, percent))
 
 
 def near_duplicate_sets(df: DataFrame, width: int = 5, percent: int = 85, id_col: str = "doc_id",
