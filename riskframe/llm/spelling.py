@@ -31,7 +31,8 @@ PLACE = np.zeros(256, np.int64)
 PLACE[list(LETTERS)] = np.arange(len(LETTERS))
 
 SAMPLE_WORDS = 100_000
-LEAF_WORDS = 20_000  # words indexed by one task
+LEAF_WORDS = 10_000  # words indexed by one task
+SEARCH_WORDS = 10_000  # words that search it at a time
 BUCKET_WORDS = 48
 CHUNK = 4_000_000
 
@@ -135,24 +136,32 @@ def near_pairs(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarr
     tree, buckets = grow(letter_counts(own), BUCKET_WORDS)
     odd_own, odd_other = _parity(own), _parity(other)
     reach = 2 if own.shape[1] == other.shape[1] else 1
-    found = []
-    for start in range(0, len(other), LEAF_WORDS):
-        part = other[start:start + LEAF_WORDS]
-        for leaf, rows in visits(tree, letter_counts(part), reach):
-            bucket = buckets[leaf]
-            step = max(1, CHUNK // len(bucket))
-            for at in range(0, len(rows), step):
-                i = rows[at:at + step] + start
-                like = np.bitwise_count(odd_other[i][:, None] ^ odd_own[bucket]) <= reach
-                x, y = np.nonzero(like)
-                found.append((i[x], bucket[y]))
+    most = max(1, CHUNK // own.shape[1])  # pairs compared letter by letter at a time
+    found, waiting, n_waiting = [], [], 0
+
+    def compare() -> None:
+        i, j = map(np.concatenate, zip(*waiting))
+        for k in range(0, len(i), most):
+            good = _one_edit(other[i[k:k + most]], own[j[k:k + most]])
+            found.append((i[k:k + most][good], j[k:k + most][good]))
+
+    for start in range(0, len(other), SEARCH_WORDS):
+        for leaf, rows in visits(tree, letter_counts(other[start:start + SEARCH_WORDS]), reach):
+            i, bucket = rows + start, buckets[leaf]
+            step = max(1, CHUNK // (8 * len(bucket)))
+            for at in range(0, len(i), step):
+                x, y = np.nonzero(np.bitwise_count(odd_other[i[at:at + step]][:, None] ^ odd_own[bucket]) <= reach)
+                waiting.append((i[at + x], bucket[y]))
+                n_waiting += len(x)
+                if n_waiting > most:
+                    compare()
+                    waiting, n_waiting = [], 0
+    if waiting:
+        compare()
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     i, j = map(np.concatenate, zip(*found))
-    step = max(1, CHUNK // own.shape[1])
-    good = [_one_edit(other[i[k:k + step]], own[j[k:k + step]]) for k in range(0, len(i), step)]
-    good = np.concatenate(good) if good else np.empty(0, bool)
-    return i[good], j[good]
+    return i, j
 
 
 def _best(of: np.ndarray, partner: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
