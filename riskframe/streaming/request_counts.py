@@ -1,66 +1,99 @@
-"""Event-time request counts per send day, with an allowance for late arrivals.
-
-A request is on time when it arrives before the end of its send day plus ``delay``;
-later deliveries are counted separately and never added to the day's totals.  Two
-streaming aggregations run side by side over the same source, both with a watermark on
-the arrival time: one counts rows per (arrival window, send day, on time), the other
-first drops repeated deliveries of an on-time request (state kept for one day plus the
-delay) and counts the distinct ones.  Groups are written in update mode to per-batch
-folders, state is dropped once the watermark passes, and the per-day report sums the
-latest partial counts.
+"""Request counts per day of sending, with an allowance for late arrivals.
+
+A day closes when the arrival time reaches its end plus a delay.  A request that arrives before
+that is on time, whatever else arrives; a later one is too late and never added to its day.  Both
+follow from the request alone, so the result doesn't depend on how the stream is cut.
+
+On-time requests are kept in state per day until it closes.  The state of a day is split by request
+id, which keeps distinct counts exact and busy days spread.  When the watermark on the arrival time
+passes the closing time, all parts of the day time out in one micro-batch, the day's counts are
+written once and its state is dropped.  Too-late requests have an output of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from riskframe.sources.tables import path_exists, read_table
+from riskframe.streaming.sources import job_paths, table_stream
 
-from riskframe.streaming.sources import job_paths, latest_rows, run_update_query, table_stream
+PARTS = 16
+COUNTS = "day date, n_on_time long, n_distinct_on_time long"
 
 
-def _classified(stream: DataFrame, delay_days: int) -> DataFrame:
+def classified(rows: DataFrame, delay_days: int) -> DataFrame:
+    """``request_id, received_at, day, closes_ms, on_time`` per request."""
     day = F.to_date("sent_at")
-    day_end = F.to_timestamp(F.date_add(day, 1))
-    allowance = day_end + F.make_dt_interval(F.lit(delay_days))
-    return stream.select(
-        "request_id",
-        "received_at",
-        day.alias("day"),
-        (F.col("received_at") < allowance).alias("on_time"),
-    )
-
-
-def run(spark: SparkSession, data_dir: str, delay_days: int = 2) -> dict[str, str]:
-    """Start (or resume) both aggregations, process what is available and stop."""
+    closes = F.to_timestamp(F.date_add(day, 1)) + F.make_dt_interval(F.lit(delay_days))
+    return rows.select("request_id", "received_at", day.alias("day"), F.unix_millis(closes).alias("closes_ms"),
+                       (F.col("received_at") < closes).alias("on_time"))
+
+
+def count_until_closed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Counts one part of a day; hands the counts out when the day closes."""
+    n, ids = state.get if state.exists else (0, [])
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame({"day": [key[0]], "n_on_time": [n], "n_distinct_on_time": [len(ids)]})
+        return
+    ids = set(ids)
+    for batch in batches:
+        n += len(batch)
+        ids.update(batch["request_id"])
+        closes = int(batch["closes_ms"].iloc[0])
+    state.update((n, sorted(ids)))
+    state.setTimeoutTimestamp(closes)
+
+
+def run(spark: SparkSession, data_dir: str, delay_days: int = 2, disorder: str = "1 hour",
+        files_per_batch: int = 1000) -> dict[str, str]:
+    """Start (or resume) both outputs, process what is available and stop.
+
+    ``disorder`` is how far the arrival order of the files may be off before requests are lost.
+    """
     paths = job_paths(spark, "request_counts", data_dir, delay_days)
-    keep = f"{delay_days + 1} days"
-    rows = _classified(table_stream(spark, data_dir, "score_requests"), delay_days).withWatermark("received_at", keep)
-    totals = rows.groupBy(F.window("received_at", "1 day"), "day", "on_time").agg(F.count("*").alias("n"))
-    distinct = (
-        rows.where("on_time")
-        .dropDuplicatesWithinWatermark(["request_id", "day"])
-        .groupBy(F.window("received_at", "1 day"), "day")
-        .agg(F.count("*").alias("n_distinct"))
-    )
-    for name, frame in (("totals", totals), ("distinct", distinct)):
-        run_update_query(frame, f"{paths['checkpoint']}/{name}", f"{paths['output']}/{name}")
+
+    def write_closed(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("day").agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_distinct_on_time").alias("n_distinct_on_time"))
+        days.write.mode("overwrite").parquet(f"{paths['output']}/closed/batch={batch_id}")  # a replayed batch overwrites itself
+
+    rows = classified(table_stream(spark, data_dir, "score_requests", files_per_batch), delay_days)
+    parts = rows.where("on_time").withColumn("part", F.pmod(F.xxhash64("request_id"), F.lit(PARTS)))
+    closed = parts.withWatermark("received_at", disorder).groupBy("day", "part").applyInPandasWithState(
+        count_until_closed, COUNTS, "n long, ids array<string>", "append", GroupStateTimeout.EventTimeTimeout)
+    late = rows.where("NOT on_time").select("request_id", "received_at", "day")
+    queries = [
+        closed.writeStream.foreachBatch(write_closed).option("checkpointLocation", f"{paths['checkpoint']}/closed"),
+        late.writeStream.format("parquet").option("path", f"{paths['output']}/too_late").option(
+            "checkpointLocation", f"{paths['checkpoint']}/too_late"),
+    ]
+    for q in [q.trigger(availableNow=True).start() for q in queries]:
+        q.awaitTermination()
     return paths
 
 
-def report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    totals = latest_rows(spark, f"{paths['output']}/totals", ["window", "day", "on_time"])
-    distinct = latest_rows(spark, f"{paths['output']}/distinct", ["window", "day"])
-    t = totals.groupBy("day").agg(
-        F.sum(F.when(F.col("on_time"), F.col("n")).otherwise(0)).alias("n_on_time"),
-        F.sum(F.when(~F.col("on_time"), F.col("n")).otherwise(0)).alias("n_too_late"),
-    )
-    d = distinct.groupBy("day").agg(F.sum("n_distinct").alias("n_distinct_on_time"))
-    j = t.join(d, "day", "left")
-    n_distinct = F.coalesce(F.col("n_distinct_on_time"), F.lit(0))
-    return j.select(
-        "day",
-        F.col("n_on_time").cast("bigint"),
-        n_distinct.cast("bigint").alias("n_distinct_on_time"),
-        (F.col("n_on_time") - n_distinct).cast("bigint").alias("n_repeat"),
-        F.col("n_too_late").cast("bigint"),
-    )
+def closed_days(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The counts written so far, one row per closed day."""
+    path = f"{paths['output']}/closed"
+    empty = spark.createDataFrame([], COUNTS)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
+
+
+def report(spark: SparkSession, data_dir: str, paths: dict[str, str], delay_days: int = 2) -> DataFrame:
+    """Closed days as written, days still open as they stand in the table, and the too-late requests of each."""
+    closed = closed_days(spark, paths)
+    rows = classified(read_table(spark, data_dir, "score_requests"), delay_days)
+    still_open = rows.where("on_time").join(F.broadcast(closed.select("day")), "day", "left_anti")  # one row per day
+    still_open = still_open.groupBy("day").agg(
+        F.count("*").alias("n_on_time"), F.count_distinct("request_id").alias("n_distinct_on_time"))
+    path = f"{paths['output']}/too_late"
+    late = spark.read.schema("day date").parquet(path) if path_exists(spark, path) else spark.createDataFrame([], "day date")
+    late = late.groupBy("day").agg(F.count("*").alias("n_too_late"))
+    n, distinct, too_late = (F.coalesce(c, F.lit(0)) for c in ("n_on_time", "n_distinct_on_time", "n_too_late"))
+    return closed.unionByName(still_open).join(late, "day", "full").select(
+        "day", n.alias("n_on_time"), distinct.alias("n_distinct_on_time"), (n - distinct).alias("n_repeat"), too_late.alias("n_too_late"))
