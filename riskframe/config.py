@@ -12,6 +12,8 @@ import datetime as _dt
 COHORT_PHASES = ("PHASE2", "PHASE3", "PHASE2|PHASE3")
 # Trial statuses kept in the cohort; the outcome of these trials is known.
 COHORT_STATUSES = ("COMPLETED", "TERMINATED", "WITHDRAWN", "SUSPENDED")
+# Statuses of trials that are planned or running.
+ONGOING_STATUSES = ("NOT_YET_RECRUITING", "RECRUITING", "ENROLLING_BY_INVITATION", "ACTIVE_NOT_RECRUITING")
 # Statuses that count as a failed (positive) outcome.
 POSITIVE_STATUSES = ("TERMINATED", "WITHDRAWN", "SUSPENDED")
 
@@ -43,6 +45,8 @@ NUMERIC_FEATURES = (
 )
 BOOLEAN_FEATURES = ("has_results",)
 CONDITION_FEATURE = "condition_bucket"
+# Numbers that name a category: drift compares their shares, not their size.
+CATEGORY_NUMBERS = ("start_year",)
 
 # The 16 stored model inputs with their Spark types, in stored order.
 FEATURE_TYPES = (

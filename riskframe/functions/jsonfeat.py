@@ -2,7 +2,7 @@
 
 * :func:`pack_features` writes typed columns into one JSON object, nulls kept.
 * :func:`canonical_json` renders a JSON object text in a canonical form (keys sorted,
-  numbers written as doubles) so that equal objects give equal text whatever their
+  whole numbers in full, others as doubles) so that equal objects give equal text whatever their
   key order, spacing or number spelling.
 * :func:`fingerprint` is the SHA-256 of that canonical form.
 * :func:`flatten_features` reads a JSON object into typed columns.
@@ -45,9 +45,13 @@ def is_numeric_variant(value: Column) -> Column:
 
 
 def _render_value(value: Column) -> Column:
-    # Numbers are written as doubles so 1, 1.0 and 1e0 render alike.
+    # Whole numbers are written with all their digits, so 1, 1.0 and 1e0 render alike while large
+    # neighbours stay apart; all others are written as doubles.
     as_double = F.try_variant_get(value, "$", "double")
-    return F.when(is_numeric_variant(value), as_double.cast("string")).otherwise(F.to_json(value))
+    whole, tail = (F.try_variant_get(value, "$", t) for t in ("decimal(38,0)", "decimal(38,9)"))
+    is_whole = (as_double == F.floor(as_double)) & whole.isNotNull() & F.coalesce(whole == tail, F.lit(True))
+    number = F.when(is_whole, whole.cast("string")).otherwise(as_double.cast("string"))
+    return F.when(is_numeric_variant(value), number).otherwise(F.to_json(value))
 
 
 def _quoted(key: Column) -> Column:
@@ -56,7 +60,7 @@ def _quoted(key: Column) -> Column:
 
 
 def canonical_json(text: str | Column) -> Column:
-    """Canonical text of a JSON object: keys sorted, numbers as doubles; null for invalid input."""
+    """Canonical text of a JSON object: keys sorted, numbers in one spelling; null for invalid input."""
     m = json_object(text)
     # Walk the sorted (key, value) entries rather than looking each key up in the map: a
     # lookup inside the lambda would re-parse the whole text once per key.

@@ -6,7 +6,7 @@ Patterns are Java regular expressions:
   (no-break space included) nor the separators U+001C..U+001F;
 * the exclusion header is ``exclusion criteria`` in any case, with one ASCII space;
 * a list item is a line that starts, after optional white space, with ``*``, ``-``,
-  ``•`` or digits followed by ``.`` or ``)``, and then white space.  Only ``\\n``
+  ``•`` or digits followed by ``.`` or ``)``, and then white space, be it the line's end.  Only ``\\n``
   ends a line (flag ``d``), and ``\\s`` / ``\\d`` are Unicode-aware (flag ``U``).
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 WORD_PATTERN = r"(?U)[^\s\x1c-\x1f]+"
 EXCLUSION_HEADER_PATTERN = r"(?iu)exclusion criteria"
-LIST_ITEM_PATTERN = r"(?mdU)^\s*(?:[*\-•]|\d+[.)])\s+"
+LIST_ITEM_PATTERN = r"(?mdU)^\s*(?:[*\-•]|\d+[.)])(?=\s)"
 
 
 def _col(c: str | Column) -> Column:

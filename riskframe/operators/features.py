@@ -50,9 +50,10 @@ def raw_feature_rows(
     sponsors: DataFrame,
     registry_studies: DataFrame,
     as_of: dt.date = config.DEFAULT_AS_OF,
+    statuses: Sequence[str] = config.COHORT_STATUSES,
 ) -> DataFrame:
     """One row per cohort trial with its own columns, label, condition and history."""
-    base = cohort.cohort_filter(trials, as_of)
+    base = cohort.cohort_filter(trials, as_of, statuses=statuses)
     sponsor = history.sponsor_history(trials, registry_studies).select(
         "nct_id",
         F.col("prior_trial_count").alias("sponsor_prior_trial_count"),

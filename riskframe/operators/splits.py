@@ -40,14 +40,22 @@ def global_rank(df: DataFrame, bucket: Sequence[Column], order: Sequence[Column]
     """Add a 0-based rank column in the total order ``order``.
 
     ``bucket`` must be a coarsening of ``order``: rows in a lower bucket come first.
-    Only one row per bucket passes through the small offset window, which is broadcast.
+    Offsets have two levels: one row per value of the first bucket column passes through a single
+    window, the buckets below each value through one of their own.
     """
     bucket_names = [f"_b{i}" for i in range(len(bucket))]
     tagged = df.select("*", *[b.alias(n) for b, n in zip(bucket, bucket_names)])
     sizes = tagged.groupBy(*bucket_names).agg(F.count("*").alias("_size"))
-    before = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bucket_names, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    small = F.broadcast(offsets.select(*[F.col(n).alias(f"{n}_o") for n in bucket_names], "_offset"))
+    top = bucket_names[0]
+
+    def before(w) -> Column:
+        return F.coalesce(F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    tops = sizes.groupBy(top).agg(F.sum("_size").alias("_size"))
+    tops = tops.select(F.col(top).alias("_top"), before(Window.orderBy(top)).alias("_above"))
+    inner = before(Window.partitionBy(top).orderBy(*bucket_names[1:] or [top])).alias("_inner")
+    offsets = sizes.select(*bucket_names, inner).join(tops, F.col(top).eqNullSafe(F.col("_top")))
+    small = offsets.select(*[F.col(n).alias(f"{n}_o") for n in bucket_names], (F.col("_above") + F.col("_inner")).alias("_offset"))
     # Null-safe: a null bucket (nulls sort first) is a bucket like any other.
     cond = [tagged[n].eqNullSafe(small[f"{n}_o"]) for n in bucket_names]
     joined = tagged.join(small, cond, "inner").drop(*[f"{n}_o" for n in bucket_names])

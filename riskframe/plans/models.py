@@ -29,7 +29,7 @@ from riskframe.operators import (
 from riskframe.operators.features import condition_bucket, fit_vocabulary, vocabulary_list
 from riskframe.operators.scoring import Bundle
 from riskframe.plans import store, warehouse
-from riskframe.session import digest, work_path
+from riskframe.session import digest, materialize, work_path
 from riskframe.sources import training_store
 from riskframe.sources.tables import Warehouse, data_version
 
@@ -46,9 +46,10 @@ def right_sized(df: DataFrame, n_rows: int) -> DataFrame:
 # ---- inputs -----------------------------------------------------------------------------
 
 
-def stored_rows(spark: SparkSession, data_dir: str, labelled: bool = True) -> DataFrame:
+def stored_rows(spark: SparkSession, data_dir: str, labelled: bool = True, table: DataFrame | None = None) -> DataFrame:
     """Stored training rows with a split (and a label, for fits), flattened, categorical nulls 'unknown'."""
-    flat = training_store.flatten(Warehouse(spark, data_dir).training_rows, None).where(F.col("split").isNotNull())
+    table = Warehouse(spark, data_dir).training_rows if table is None else table
+    flat = training_store.flatten(table, None).where(F.col("split").isNotNull())
     return encoding.prepared_rows(flat.where(F.col("label").isNotNull()) if labelled else flat)
 
 
@@ -58,8 +59,10 @@ def fitted_encoder(rows: DataFrame) -> encoding.FeatureEncoder:
 
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero encoded model inputs of every stored row: numerics unscaled, one indicator per train level."""
-    enc = fitted_encoder(stored_rows(spark, data_dir))
-    flat = encoding.prepared_rows(training_store.flatten(Warehouse(spark, data_dir).training_rows, None))
+    flat = stored_rows(spark, data_dir, labelled=False)
+    train = flat.where(F.col("split") == "train")
+    buckets = train.select(config.CONDITION_FEATURE).distinct().collect()  # the vocabulary and two more
+    enc = encoding.FeatureEncoder.fit(train, vocabulary=sorted(r[0] for r in buckets))
     entries = F.array(
         *[F.struct(F.lit(n).alias("encoded_name"), c.alias("value")) for n, c in zip(enc.input_names, enc.encoded_columns())]
     )
@@ -278,12 +281,16 @@ def model_importance(
 # ---- champion bundle ----------------------------------------------------------------------
 
 
-def fit_bundle(spark: SparkSession, data_dir: str, path: str, params: dict | None = None, model_version: int = 1):
-    """Fit encoder, boosted model, calibrator, threshold and conformal quantile; save them at ``path``."""
+def fit_bundle(spark: SparkSession, data_dir: str, path: str, params: dict | None = None, model_version: int = 1,
+               table: DataFrame | None = None):
+    """Fit encoder, boosted model, calibrator, threshold and conformal quantile; save them at ``path``.
+
+    ``table`` replaces the stored training table of ``data_dir``.
+    """
     from pyspark.ml.classification import GBTClassifier
 
     params = params or training.CHAMPION_PARAMS
-    rows = stored_rows(spark, data_dir)
+    rows = stored_rows(spark, data_dir, table=table)
     enc = fitted_encoder(rows)
     train = rows.where(F.col("split") == "train")
     pos_w, total_w = training.positive_weight(train)
@@ -416,17 +423,23 @@ def value_map(bundle: Bundle) -> F.Column:
 def score_table(
     spark: SparkSession, data_dir: str, splits=None, top_n: int = 5, bundle: Bundle | None = None
 ) -> DataFrame:
-    """Full prediction record of every stored row: probability, band, coverage, decision, top factors, summary.
+    """Full prediction record of every stored row: probability, band, coverage, decision, top factors, summary."""
+    bundle = bundle or champion_bundle(spark, data_dir)[0]
+    return prediction_records(bundle, _rows_for_scoring(spark, data_dir, splits), top_n)
+
+
+def prediction_records(bundle: Bundle, rows: DataFrame, top_n: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Full prediction record of every feature row, after its ``keep`` columns.
 
     Scoring, attribution and the top factors all run inside the row's task: the plan is map-only.
     """
-    bundle = bundle or champion_bundle(spark, data_dir)[0]
-    leaves, _ = _leaves(bundle, spark)
+    leaves, _ = _leaves(bundle, rows.sparkSession)
     shown = [*bundle.encoder.numeric, *config.BOOLEAN_FEATURES, *config.CATEGORICAL_FEATURES, config.CONDITION_FEATURE]
-    scored = bundle.score(_rows_for_scoring(spark, data_dir, splits), keep=["nct_id", *shown])
+    extra = [c for c in keep if c not in shown]
+    scored = bundle.score(rows, keep=["nct_id", *extra, *shown])
     joined = attribution.top_contributors(
         scored, "x", "nct_id", bundle.encoder.input_names, _parents(bundle), leaves, top_n,
-        passthrough=["proba", "p", *shown],
+        passthrough=["proba", "p", *extra, *shown],
     ).withColumn("_values", value_map(bundle))
     top_shap = F.transform(
         F.coalesce(F.col("top"), F.array().cast("array<struct<feature:string,contribution:double>>")),
@@ -439,6 +452,7 @@ def score_table(
     decision = bundle.decision(F.col("proba"))
     out = joined.select(
         "nct_id",
+        *keep,
         "proba",
         bundle.band(F.col("p")).alias("uncertainty_band"),
         bundle.coverage_struct().alias("coverage_guarantee"),
@@ -503,7 +517,7 @@ def _fit_logistic(rows: DataFrame, C: float = DEFAULT_C, vocabulary=None):
     encoded = training.with_label_and_weight(
         enc.transform(rows, training.FEATURES_COL, keep=["nct_id", "label", "split"]), pos_w
     )
-    encoded = right_sized(encoded, encoded.count())
+    encoded = materialize(encoded)  # read by the fit and again by the caller
     model = training.build_estimator("logistic", {"C": C}, total_w).fit(encoded.where(F.col("split") == "train"))
     return enc, model, encoded
 

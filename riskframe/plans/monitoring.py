@@ -14,7 +14,7 @@ from riskframe.operators import drift
 from riskframe.plans import store, warehouse
 from riskframe.session import digest, materialize, work_path
 from riskframe.sources import training_store
-from riskframe.sources.tables import Warehouse
+from riskframe.sources.tables import Warehouse, data_version
 
 DEFAULT_LOG_AS_OF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -409,16 +409,22 @@ def drift_job(
         per_feature = materialize(per_feature)
     out = per_feature.select("feature", "method", "score", "threshold", "drifted")
     if log:
-        rid = run_id or digest(data_dir, source, as_of, lookback_days)
-        append_drift_verdict(spark, per_feature, rid, model_version, as_of)
+        version = data_version(spark, data_dir, "training_rows", "prediction_log")
+        rid = run_id or digest(data_dir, source, as_of, lookback_days, version)
+        append_drift_verdict(spark, data_dir, per_feature, rid, model_version, as_of)
     return out
 
 
+def drift_log(data_dir: str) -> tuple[str, ...]:
+    """Where the verdicts on one data folder are logged."""
+    return "logs", "drift_runs", digest(data_dir)
+
+
 def append_drift_verdict(
-    spark: SparkSession, per_feature: DataFrame, run_id: str, model_version: str | None, as_of: dt.datetime
+    spark: SparkSession, data_dir: str, per_feature: DataFrame, run_id: str, model_version: str | None, as_of: dt.datetime
 ) -> None:
-    """Append one verdict row to the drift log unless ``run_id`` is already there (idempotent)."""
-    path = work_path(spark, "logs", "drift_runs")
+    """Append one verdict row to the data folder's drift log unless ``run_id`` is already there (idempotent)."""
+    path = work_path(spark, *drift_log(data_dir))
     if store.path_has_data(spark, path):
         seen = spark.read.parquet(path).where(F.col("run_id") == run_id).limit(1).count()
         if seen:
@@ -435,14 +441,14 @@ def append_drift_verdict(
         "run_id string, run_date date, drift_share double, n_features_drifted int, n_features_compared int, "
         "drifted boolean, model_version string, created_at timestamp",
     )
-    store.append(row, "logs", "drift_runs")
+    store.append(row, *drift_log(data_dir))
 
 
 def all_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, drifted, created_at`` of the stored verdicts and, numbered after them, those logged by :func:`drift_job`."""
     columns = ["id", "drifted", "created_at"]
     stored = Warehouse(spark, data_dir).drift_runs.select(*columns)
-    path = work_path(spark, "logs", "drift_runs")
+    path = work_path(spark, *drift_log(data_dir))
     if not store.path_has_data(spark, path):
         return stored
     last = stored.agg(F.max("id")).first()[0] or 0

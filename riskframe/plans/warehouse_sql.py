@@ -71,7 +71,7 @@ SELECT nct_id,
        CASE WHEN coalesce(regexp_matches(eligibility_criteria, '(?i)exclusion criteria'), false)
             THEN len(regexp_extract_all(
                    regexp_extract(eligibility_criteria, '(?is)exclusion criteria(.*)', 1),
-                   '(?m)^[{_WS}]*(?:[*\\-•]|\\p{{Nd}}+[.)])[{_WS}]+'))
+                   '(?m)^[{_WS}]*(?:[*\\-•]|\\p{{Nd}}+[.)])[{_WS}]'))
             ELSE 0 END::INTEGER AS exclusion_item_count
 FROM trials
 """
@@ -275,7 +275,7 @@ FROM c JOIN t USING (feature)
 _ITEM_COUNT = (
     "CASE WHEN coalesce(regexp_matches(eligibility_criteria, '(?i)exclusion criteria'), false) "
     "THEN len(regexp_extract_all(regexp_extract(eligibility_criteria, '(?is)exclusion criteria(.*)', 1), "
-    f"'(?m)^[{_WS}]*(?:[*\\-•]|\\p{{Nd}}+[.)])[{_WS}]+')) ELSE 0 END"
+    f"'(?m)^[{_WS}]*(?:[*\\-•]|\\p{{Nd}}+[.)])[{_WS}]')) ELSE 0 END"
 )
 
 BUILD_TRAINING_TABLE_SQL = f"""

@@ -62,7 +62,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 # Bumped whenever the layout or meaning of saved artefacts changes, so older ones are not reused.
-STORAGE_VERSION = "3"
+STORAGE_VERSION = "4"
 
 
 def digest(*values: object) -> str:
