@@ -8,6 +8,9 @@ On-time requests are kept in state per day until it closes.  The state of a day
 id, which keeps distinct counts exact and busy days spread.  When the watermark on the arrival time
 passes the closing time, all parts of the day time out in one micro-batch, the day's counts are
 written once and its state is dropped.  Too-late requests have an output of their own.
+
+If files are read long out of arrival order, Spark drops on-time requests that turn up after the
+watermark has passed them.  The report finds the days that lack some and counts them anew.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from riskframe.session import materialize
 from riskframe.sources.tables import path_exists, read_table
 from riskframe.streaming.sources import job_paths, table_stream
 
@@ -54,7 +58,7 @@ def run(spark: SparkSession, data_dir: str, delay_days: int = 2, disorder: str =
         files_per_batch: int = 1000) -> dict[str, str]:
     """Start (or resume) both outputs, process what is available and stop.
 
-    ``disorder`` is how far the arrival order of the files may be off before requests are lost.
+    ``disorder`` is how far the arrival order of the files may be off before Spark drops requests.
     """
     paths = job_paths(spark, "request_counts", data_dir, delay_days)
 
@@ -85,9 +89,10 @@ def closed_days(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def report(spark: SparkSession, data_dir: str, paths: dict[str, str], delay_days: int = 2) -> DataFrame:
-    """Closed days as written, days still open as they stand in the table, and the too-late requests of each."""
-    closed = closed_days(spark, paths)
+    """Closed days as written, days still open or incomplete as they stand in the table, and the too-late requests of each."""
     rows = classified(read_table(spark, data_dir, "score_requests"), delay_days)
+    held = rows.where("on_time").groupBy("day").agg(F.count("*").alias("n_on_time"))
+    closed = materialize(closed_days(spark, paths).join(held, ["day", "n_on_time"], "left_semi"))
     still_open = rows.where("on_time").join(F.broadcast(closed.select("day")), "day", "left_anti")  # one row per day
     still_open = still_open.groupBy("day").agg(
         F.count("*").alias("n_on_time"), F.count_distinct("request_id").alias("n_distinct_on_time"))
