@@ -5,9 +5,11 @@ move as many hashes as there are words, so a count-min sketch comes first.  A wi
 entered under its anchor, the short word run with the smallest hash inside it: equal windows
 have equal anchors at equal places, so the count of an anchor's cell is never below that of
 its windows, while neighbouring windows share an anchor and the sketch stays small.
-Partition sketches are sparse rows of (cell, count) and are merged by adding.  The cells
-counted more than once become a bitmap of fixed size; a second pass exactly groups only the
-windows whose anchor it holds.  No repeated window is lost, whatever the sketch's load.
+The sketch has ``DEPTH`` rows of 2^32 counters, each row with a hash of its own.  Partition
+sketches are merged by adding, one block of counters at a time.  An anchor's estimate is the least
+of its counters; which of them exceed one goes into bitmaps of fixed size, and a second pass
+exactly groups only the windows estimated repeated.  No repeated window is lost, whatever the
+sketch's load.
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from pyspark.sql.window import Window
 from riskframe.llm.common import byte_texts, slices, texts
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
-BITMAP_BITS = 28  # 32 MB, whatever the corpus
-SLICE_BITS = 15  # a bitmap slice of Spark's bitmap functions
+DEPTH = 2  # counter rows
+BLOCK_BITS = 22  # counters of a row merged at a time: 4 MB
+FOLD_BITS = 5  # neighbouring counters that share a bit of the bitmaps: 16 MB a row, whatever the corpus
 CHUNK = 48_000_000
 
 
@@ -82,23 +85,69 @@ def _documents(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndar
             yield row, _hashes(words)
 
 
-def repeated_anchor_bitmap(rows: DataFrame, width: int, anchor: int) -> np.ndarray:
-    """Merges the partitions' sketches and folds the cells counted twice or more into a bitmap."""
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, CHUNK):
-            places = [_anchors(hashes[0], width, anchor)[1] for _, hashes in _documents(batch, width)]
-            if places:
-                cell, n = np.unique(np.concatenate(places), return_counts=True)
-                yield pa.record_batch([pa.array(cell.view(np.int64)), pa.array(np.minimum(n, 2).astype(np.int32))], ["cell", "n"])
+def _counters(anchors: np.ndarray) -> Iterator[np.ndarray]:
+    """The counter of every anchor in each row of the sketch: the two halves of its mixed hash."""
+    mixed = _mix(anchors + STEP)
+    return (((mixed >> np.uint64(32 * row)) & np.uint64(0xFFFFFFFF)).astype(np.uint32) for row in range(DEPTH))
+
 
-    cells = rows.select("text").mapInArrow(sketch, "cell long, n int").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-    place = F.col("cell").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
-    parts = cells.groupBy(F.shiftright(place, SLICE_BITS).alias("part")).agg(
-        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << SLICE_BITS) - 1))).alias("bits"))
-    bitmap = np.zeros((1 << (BITMAP_BITS - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
-    for part, bits in parts.collect():  # at most 8192 slices of 4 KB
-        bitmap[part] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
+def partition_sketches(rows: DataFrame, width: int, anchor: int) -> DataFrame:
+    """``block, places, counts``: the counters that each chunk of texts raises, block by block.
+
+    ``places`` are 32-bit places within the block; counts are capped at two, all that is asked.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, CHUNK):
+            found = [_anchors(hashes[0], width, anchor)[1] for _, hashes in _documents(batch, width)]
+            if not found:
+                continue
+            for row, counters in enumerate(_counters(np.concatenate(found))):
+                counter, n = np.unique(counters, return_counts=True)
+                block, begins = np.unique(counter >> np.uint32(BLOCK_BITS), return_index=True)
+                places = np.split(counter & np.uint32((1 << BLOCK_BITS) - 1), begins[1:])
+                counts = np.split(np.minimum(n, 2).astype(np.uint8), begins[1:])
+                yield pa.record_batch(
+                    [pa.array((block + (row << (32 - BLOCK_BITS))).astype(np.int32)), pa.array([p.tobytes() for p in places], pa.binary()),
+                     pa.array([c.tobytes() for c in counts], pa.binary())], ["block", "places", "counts"])
+
+    return rows.select("text").mapInArrow(count, "block int, places binary, counts binary")
+
+
+def repeated_anchors(rows: DataFrame, width: int, anchor: int) -> np.ndarray:
+    """Adds up the partitions' sketches; per counter row a bitmap of the counters above one."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks arrive one after the other, so that one is held at a time."""
+        def folded() -> pa.RecordBatch:
+            bits = np.packbits(total.reshape(-1, 1 << FOLD_BITS).max(1) > 1, bitorder="little")
+            return pa.record_batch([pa.array([current], pa.int32()), pa.array([bits.tobytes()])], ["block", "bits"])
+
+        current, total = None, np.zeros(1 << BLOCK_BITS, np.uint8)
+        for batch in batches:
+            for block, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if block != current:
+                    if current is not None:
+                        yield folded()
+                    current = block
+                    total[:] = 0
+                at = np.frombuffer(places, np.uint32)
+                total[at] = np.minimum(total[at] + np.frombuffer(counts, np.uint8), 2)
+        if current is not None:
+            yield folded()
+
+    blocks = partition_sketches(rows, width, anchor).repartition("block").sortWithinPartitions("block")
+    bitmaps = np.zeros((DEPTH << (32 - BLOCK_BITS), 1 << (BLOCK_BITS - FOLD_BITS - 3)), np.uint8)
+    for block, bits in blocks.mapInArrow(merge, "block int, bits binary").collect():  # at most 2048 bitmaps of 16 KB
+        bitmaps[block] = np.frombuffer(bits, np.uint8)
+    return bitmaps.reshape(DEPTH, -1)
+
+
+def estimated_repeated(bitmaps: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Whether the least of each anchor's counters exceeds one."""
+    repeated = np.ones(len(anchors), bool)
+    for bits, counter in zip(bitmaps, _counters(anchors)):
+        place = counter >> np.uint32(FOLD_BITS)
+        repeated &= (bits[place >> np.uint32(3)] >> (place & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
+    return repeated
 
 
 def repeated_windows(rows: DataFrame, width: int, anchor: int) -> DataFrame:
@@ -106,7 +155,7 @@ def repeated_windows(rows: DataFrame, width: int, anchor: int) -> DataFrame:
 
     ``starts`` holds arrays of little-endian 32-bit word positions, in any order.
     """
-    bitmap = rows.sparkSession.sparkContext.broadcast(repeated_anchor_bitmap(rows, width, anchor))
+    bitmaps = rows.sparkSession.sparkContext.broadcast(repeated_anchors(rows, width, anchor))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,18 +164,15 @@ def repeated_windows(rows: DataFrame, width: int, anchor: int) -> DataFrame:
         Further places of a window within the chunk are known to be repeats.  They travel as
         one row per document, so a passage in every document adds one counted row per chunk.
         """
-        bits = bitmap.value
         for batch in slices(batches, CHUNK):
             found = []
             for row, (one, two) in _documents(batch, width):
-                place = _anchors(one, width, anchor)[0] & np.uint64((1 << BITMAP_BITS) - 1)
-                at = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                at = np.flatnonzero(estimated_repeated(bitmaps.value, _anchors(one, width, anchor)[0]))
                 if len(at):
                     found.append((np.full(len(at), row, np.int32), at.astype("<i4"), _runs(one, width)[at], _runs(two, width)[at]))
             if not found:
                 continue
             row, at, one, two = map(np.concatenate, zip(*found))
-            two = two.astype(np.uint32)
             order = np.lexsort((two, one))
             new = np.append(True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0))
             n = np.minimum(np.diff(np.append(np.flatnonzero(new), len(new))), 2)
@@ -137,17 +183,17 @@ def repeated_windows(rows: DataFrame, width: int, anchor: int) -> DataFrame:
             docs, begins = np.unique(row[more], return_index=True)
             packed = [a.tobytes() for a in np.split(at[more], begins[1:])] if len(more) else []
             keys = batch.column("text_key").to_numpy()[docs].astype(np.int64).view(np.uint64)
-            own = _mix(keys + STEP), _mix(docs.astype(np.uint64) + STEP).astype(np.uint32)
+            own = _mix(keys + STEP), _mix(docs.astype(np.uint64) + STEP)
             places = pa.array(np.append(row[first], docs))
             single = pa.Array.from_buffers(pa.binary(4), len(first), [None, pa.py_buffer(at[first].tobytes())]).cast(pa.binary())
             yield pa.record_batch(
                 [batch.column("doc_id").take(places), batch.column("text_key").take(places),
                  pa.concat_arrays([single, pa.array(packed, pa.binary())]),
-                 pa.array(np.append(one[first], own[0]).view(np.int64)), pa.array(np.append(two[first], own[1]).view(np.int32)),
+                 pa.array(np.append(one[first], own[0]).view(np.int64)), pa.array(np.append(two[first], own[1]).view(np.int64)),
                  pa.array(np.append(n, np.full(len(docs), 2)).astype(np.int32))],
                 ["doc_id", "text_key", "starts", "one", "two", "n"])
 
-    found = rows.mapInArrow(suspects, f"doc_id {id_type}, text_key long, starts binary, one long, two int, n int")
+    found = rows.mapInArrow(suspects, f"doc_id {id_type}, text_key long, starts binary, one long, two long, n int")
     total = F.sum("n").over(Window.partitionBy("one", "two"))
     return found.withColumn("total", total).where("total > 1").groupBy("doc_id", "text_key").agg(
         F.collect_list("starts").alias("starts"))
@@ -158,8 +204,7 @@ def remove_repeats(df: DataFrame, width: int = 35, anchor: int = 8, id_col: str
 
     Every word inside a repeated window goes, the first occurrence too; the rest is joined by
     single spaces.  A null text counts as empty; a repeated row counts as another occurrence.
-    Windows are compared by 96 bits of two independent hashes of their word sequence: among
-    10^13 windows the chance that any two different ones agree is below one in a thousand.
+    Windows are compared by 128 bits: two independent hashes of their word sequence.
     """
     if not 0 < anchor <= width:
         raise ValueError("anchor must lie between 1 and width")
