@@ -1,8 +1,8 @@
 """Quality rules: an ordered list of threshold conjunctions learned from labelled documents.
 
 Each document is described by six counts taken from its whole text.  Labelled documents are
-summarised as label counts per cell of a threshold grid, a table whose size depends on the
-grid alone.  Sequential covering then grows one conjunction at a time on two thirds of the
+summarised as label counts per cell of a threshold grid; beyond ``MAX_LABELS`` of them an even
+share is used.  Sequential covering then grows one conjunction at a time on two thirds of the
 labels, prunes it on the rest, and removes what it covers.  The finished list is a Spark CASE
 expression that a reader can check by eye.
 """
@@ -20,6 +20,8 @@ from riskframe.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
 
+MAX_LABELS = 200_000  # labelled documents to learn from, few enough to broadcast
+
 # Ratios the rules are written in; each is defined for every document.
 FEATURES = {
     "n_words": "n_words",
@@ -96,17 +98,27 @@ def decision_list(rules: Sequence[Rule]) -> Column:
     return F.coalesce(F.expr(f"CASE {cases} ELSE true END"), F.lit(True))
 
 
-def label_cells(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
-                bins: int = 8) -> tuple[dict[str, list[float]], list[tuple]]:
-    """Grid thresholds per feature and label counts per cell and training part.
+def label_marks(labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", max_labels: int = MAX_LABELS) -> DataFrame:
+    """``doc_id, bad``: the labelled documents to learn from, about ``max_labels`` of them at most.
 
-    The thresholds are quantiles of the documents labelled bad and of all labelled ones, so at
-    most ``(2 * bins) ** 6`` cells exist, and far fewer are filled.  All labelled rows count;
-    rows without a usable label or id do not.  An id labelled both ways counts as good.
+    Beyond that number an even share is taken by a hash of the id.  Rows without a usable label
+    or id do not count, and an id labelled both ways counts as good.
     """
     marks = labels.select(labels[id_col].alias("doc_id"), labels[label_col].alias("label")).where(
         "label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg((F.max("label") <= 0).alias("bad"))
-    rows = counts.join(marks, "doc_id").select(
+    n = marks.count()
+    if n > max_labels:
+        marks = marks.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1_000_000)) < 1_000_000 * max_labels // n)
+    return materialize(marks)
+
+
+def label_cells(counts: DataFrame, marks: DataFrame, bins: int = 8) -> tuple[dict[str, list[float]], list[tuple]]:
+    """Grid thresholds per feature and label counts per cell and training part.
+
+    The thresholds are quantiles of the documents marked bad and of all marked ones.  No more
+    cells are filled than documents are marked.
+    """
+    rows = counts.join(F.broadcast(marks), "doc_id").select(
         "doc_id", "bad", *(F.expr(e).cast("double").alias(f) for f, e in FEATURES.items()))
     steps = [k / bins for k in range(1, bins)]
     cuts = rows.agg(*(F.percentile_approx(F.when(part, F.col(f)), steps, 1000).alias(f"{f}{k}")
@@ -165,9 +177,12 @@ def learn_rules(grid: dict[str, list[float]], cells: list[tuple], min_precision:
         cells = [c for c in cells if not covers(tests, c)]
 
 
-def fit_quality_rules(counts: DataFrame, labels: DataFrame, **options) -> list[Rule]:
-    """Rules for documents labelled bad; without labels the list is empty and rejects nothing."""
-    return learn_rules(*label_cells(counts, labels), **options)
+def fit_quality_rules(counts: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, **options) -> list[Rule]:
+    """Rules for documents labelled bad; without labels the list is empty and rejects nothing.
+
+    They are learned from about ``max_labels`` labelled documents at most.
+    """
+    return learn_rules(*label_cells(counts, label_marks(labels, max_labels=max_labels)), **options)
 
 
 def hard_failures() -> Column:
@@ -176,8 +191,15 @@ def hard_failures() -> Column:
 
 
 def keep_good_documents(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` without documents that fail the fixed limits or a learned rule, columns unchanged."""
-    rules = fit_quality_rules(materialize(text_counts(df, id_col, text_col)), labels)
+    """``df`` without documents that fail the fixed limits or a learned rule, columns unchanged.
+
+    A null text is an empty one and goes.  Repeated rows and rows without an id are judged like
+    all others; an empty table stays empty.
+    """
+    marks = label_marks(labels)
+    marked = marks.select(F.col("doc_id").alias("marked"))
+    labelled = df.join(F.broadcast(marked), df[id_col] == marked["marked"], "left_semi")
+    rules = learn_rules(*label_cells(materialize(text_counts(labelled, id_col, text_col)), marks))
     row = F.struct(*(df[c] for c in df.columns)).alias("row")
     counts = count_struct(F.coalesce(df[text_col], F.lit(""))).alias("counts")
     return df.select(row, counts).select("row", "counts.*").where(~hard_failures() & decision_list(rules)).select("row.*")

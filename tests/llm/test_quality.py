@@ -52,3 +52,10 @@ def test_filter_keeps_columns_and_survives_missing_labels(spark):
         assert all(len(r.text.split()) >= 50 for r in kept.collect())
     empty, _ = documents(spark, [])
     assert quality.keep_good_documents(empty, labels).count() == 0
+
+
+def test_rules_learn_from_a_bounded_share_of_the_labels(spark):
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS quality")
+    assert quality.label_marks(labels).count() == 20_000
+    marks = quality.label_marks(labels, max_labels=1000)
+    assert 850 < marks.count() < 1150 and 0.4 < marks.where("bad").count() / marks.count() < 0.6
