@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from riskframe.operators import (
     splits,
     thresholds,
     training,
+    tree_search,
 )
 from riskframe.operators.features import condition_bucket, fit_vocabulary, vocabulary_list
 from riskframe.operators.scoring import Bundle
@@ -99,6 +101,40 @@ def _fold_bounds(n: int, n_folds: int = 5) -> list[tuple[int, int]]:
 
 
 SEARCH_PARALLELISM = 24
+LINEAR = ("logistic",)
+
+
+def _tree_scores(spark: SparkSession, data_dir: str, enc: encoding.FeatureEncoder, path: str, trials: list[training.Trial],
+                 bounds: list[tuple[int, int]], seed: int) -> dict[tuple[str, int, int], float | None]:
+    """Average precision of every tree trial per fold, and on test after a fit to all train rows.
+
+    The fitted models are saved at ``path`` and reused by a rerun.
+    """
+    rows = stored_rows(spark, data_dir)
+    train = rows.where(F.col("split") == "train")
+    pos_w, _ = training.positive_weight(train)
+    ranks = splits.time_rank(train.select("nct_id", "start_year", "start_quarter")).select("nct_id", "rank")
+    bins = tree_search.Binning(enc, train)
+    slots = bins.slots()
+    binned = materialize(rows.join(ranks, "nct_id", "left").select(
+        "nct_id", "split", "rank", F.col("label").cast("boolean").alias("label"), bins.codes().alias("codes")))
+    n_train = binned.where("rank IS NOT NULL").count()
+    last = len(bounds)
+    fits = [(t, part) for t in sorted(trials, key=training.fit_cost, reverse=True) for part in range(last, -1, -1)]
+    if not store.path_has_data(spark, path + "/_SUCCESS"):
+        until = [n_train, *(lo for lo, _ in bounds[::-1])]
+        found = tree_search.fit_models(binned.where("rank IS NOT NULL"), slots,
+                                       [(t, until[last - part]) for t, part in fits], n_train, pos_w, seed)
+        about = spark.createDataFrame([(i, t.family, t.trial, part) for i, (t, part) in enumerate(fits)],
+                                      "fit int, family string, trial int, part int")
+        found.join(F.broadcast(about), "fit").write.mode("overwrite").parquet(path)
+    part = F.when(F.col("split") == "test", last)
+    for i, (lo, m) in enumerate(bounds):
+        part = part.when((F.col("rank") >= lo) & (F.col("rank") < lo + m), i)
+    judged = binned.select("nct_id", part.alias("part"), "label", "codes").where("part IS NOT NULL")
+    scored_rows = tree_search.score_rows(spark.read.parquet(path), judged, slots, n_train)
+    found = {r["fit"]: r["average_precision"] for r in ranking.average_precision(scored_rows, ["fit"]).collect()}
+    return {(t.family, t.trial, part): found.get(i) for i, (t, part) in enumerate(fits)}
 
 
 def run_search(
@@ -112,7 +148,8 @@ def run_search(
 ):
     """Fit every trial on every fold and on all train rows; returns the trial table and the encoder.
 
-    Each finished fit leaves its score (and, for the refit on all train rows, its model)
+    Trees are fitted side by side, one model per task (see ``tree_search``), logistic models by
+    MLlib one after another.  Each finished logistic fit leaves its score (and, for the refit on all train rows, its model)
     in its own folder below ``task_dir``; a rerun skips finished fits, so a lost driver or
     an interrupted run resumes where it stopped.
     """
@@ -151,12 +188,13 @@ def run_search(
 
         return run
 
-    keys = [(t, part) for t in trials for part in range(full_part + 1)]
-    # Longest fits first, so the pool does not end waiting on one long boosted fit.
-    order = sorted(range(len(keys)), key=lambda i: -training.fit_cost(keys[i][0]))
-    ran = training.run_concurrently([task(*keys[i]) for i in order], parallelism)
-    scores = {(keys[i][0].family, keys[i][0].trial, keys[i][1]): r for i, r in zip(order, ran)}
+    keys = [(t, part) for t in trials if t.family in LINEAR for part in range(full_part + 1)]
+    ran = training.run_concurrently([task(*key) for key in keys], parallelism)
+    scores = {(t.family, t.trial, part): r for (t, part), r in zip(keys, ran)}
     encoded.unpersist()
+    trees = [t for t in trials if t.family not in LINEAR]
+    if trees:
+        scores |= _tree_scores(spark, data_dir, enc, task_dir + "/trees", trees, bounds, seed)
     out_rows = []
     for family in families:
         fam = [t for t in trials if t.family == family]
@@ -175,7 +213,7 @@ def run_search(
                     cvs[t.trial],
                     scores[(t.family, t.trial, full_part)],
                     t is best,
-                    folder(t, full_part) + "/model",
+                    folder(t, full_part) + "/model" if t.family in LINEAR else task_dir + "/trees",
                 )
             )
     return spark.createDataFrame(out_rows, SEARCH_SCHEMA + ", model_path string"), enc
@@ -204,9 +242,6 @@ def temporal_cv_search(spark: SparkSession, data_dir: str, n_trials: int = 8, se
     return table.select("family", "trial", "params", "cv_average_precision", "test_average_precision", "best")
 
 
-LINEAR = ("logistic",)
-
-
 def logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random search over the regularisation of the logistic model alone."""
     return temporal_cv_search(spark, data_dir, families=LINEAR)
@@ -254,25 +289,21 @@ def model_importance(
     spark: SparkSession, data_dir: str, n_trials: int = 8, seed: int = 42, families=training.FAMILIES
 ) -> DataFrame:
     """Coefficients or normalised tree importances of each family's best model, largest magnitude first."""
-    from pyspark.ml.classification import (
-        GBTClassificationModel,
-        LogisticRegressionModel,
-        RandomForestClassificationModel,
-    )
+    from pyspark.ml.classification import LogisticRegressionModel
 
     table, path = search_results(spark, data_dir, n_trials, seed, families=families)
     enc = encoding.FeatureEncoder.from_json(spark.read.parquet(path + "/encoder").collect()[0]["encoder"])
-    loaders = {
-        "logistic": LogisticRegressionModel,
-        "forest": RandomForestClassificationModel,
-        "boosted": GBTClassificationModel,
-        "leaf_budget": GBTClassificationModel,
-    }
     rows = []
-    for best in table.where("best").select("family", "model_path").collect():
-        model = loaders[best["family"]].load(best["model_path"])
-        for name, value in zip(enc.input_names, training.importance_vector(model)):
-            rows.append((best["family"], name, float(value)))
+    for best in table.where("best").collect():
+        if best["family"] in LINEAR:
+            values = training.importance_vector(LogisticRegressionModel.load(best["model_path"]))
+        else:
+            train = stored_rows(spark, data_dir).where(F.col("split") == "train")
+            fitted = spark.read.parquet(best["model_path"]).where(
+                (F.col("family") == best["family"]) & (F.col("trial") == best["trial"])).orderBy(F.desc("part")).first()
+            values = tree_search.importances(
+                np.frombuffer(fitted["nodes"], tree_search.NODE), tree_search.Binning(enc, train).slots())
+        rows += [(best["family"], name, float(value)) for name, value in zip(enc.input_names, values)]
     df = spark.createDataFrame(rows, "family string, feature string, importance double")
     w = Window.partitionBy("family").orderBy(F.desc(F.abs("importance")), F.asc("feature"))
     return df.select("family", "feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
