@@ -1,6 +1,7 @@
 """Model families, class weights, expanding-fold random search and fitted-model summaries.
 
-Every fit is an MLlib job over the encoded rows.  A search trial is scored by the mean
+The champion and the logistic models are MLlib fits over all encoded rows; the tree models of a
+random search are fitted side by side (see ``tree_search``).  A search trial is scored by the mean
 average precision over expanding time folds of the train split (never by test rows);
 the test score of a refit on all train rows is recorded beside it.  Fits of different
 trials and folds are independent, so they are submitted concurrently from a thread
@@ -17,11 +18,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,21 +104,10 @@ def build_estimator(family: str, params: dict, total_weight: float, seed: int =
             maxIter=2000,
             **common,
         )
-    if family == "forest":
-        mf = params["max_features"]
-        return RandomForestClassifier(
-            numTrees=params["n_estimators"],
-            maxDepth=min(params["max_depth"], 30),
-            minInstancesPerNode=params["min_samples_leaf"],
-            featureSubsetStrategy=str(mf),
-            seed=seed,
-            **common,
-        )
-    if family in ("boosted", "leaf_budget"):
-        depth = params.get("max_depth") or max(1, math.ceil(math.log2(params["num_leaves"])))
+    if family == "boosted":
         return GBTClassifier(
             maxIter=params["n_estimators"],
-            maxDepth=min(depth, 30),
+            maxDepth=min(params["max_depth"], 30),
             stepSize=params["learning_rate"],
             subsamplingRate=params["subsample"],
             featureSubsetStrategy=f"{params['colsample']:.4f}",
@@ -140,14 +126,9 @@ class Trial:
 
 
 def fit_cost(trial: Trial) -> float:
-    """Rough relative cost of one fit: boosting rounds times depth (trees are built in sequence)."""
+    """Rough relative cost of fitting a tree model: its number of trees times their depth."""
     p = trial.params
-    if trial.family in ("boosted", "leaf_budget"):
-        depth = p.get("max_depth") or math.ceil(math.log2(p["num_leaves"]))
-        return float(p["n_estimators"] * (depth + 2))
-    if trial.family == "forest":
-        return float(p["max_depth"])
-    return 1.0
+    return float(p["n_estimators"] * (p.get("max_depth") or math.ceil(math.log2(p["num_leaves"]))))
 
 
 def plan_trials(families=FAMILIES, n_trials: int = 8, seed: int = 42) -> list[Trial]:
