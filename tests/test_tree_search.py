@@ -123,3 +123,27 @@ def test_search_over_trees(spark, data_root, monkeypatch):
         assert best["cv_average_precision"] == max(r["cv_average_precision"] for r in rows if r["family"] == family)
     again, _ = models.run_search(spark, folder, path, n_trials=2, families=tuple(small))
     assert sorted(again.collect()) == sorted(rows)
+
+
+def test_only_the_smaller_child_of_a_split_is_summed(monkeypatch):
+    codes, rng = _rows(4000)
+    summed, left_sums = [], tree_search._left_sums
+
+    def noted(*args):
+        summed.append((len(args[4]), args[6]))
+        return left_sums(*args)
+
+    monkeypatch.setattr(tree_search, "_left_sums", noted)
+    g = rng.normal(size=4000) + (codes[:, 0] == 3) + 2 * (codes[:, 2] == 8)
+    tree = tree_search.grow(codes, SLOTS, (g, np.ones(4000)), 1, 4, 1.0, rng)
+    assert len(tree) > 15 and summed[0] == (4000, 1)
+    assert all(rows <= 2000 for rows, _ in summed[1:])
+
+
+def test_joined_columns_give_the_sums_of_single_ones():
+    codes, rng = _rows(500)
+    x, at = rng.integers(0, 9, 500).astype(float), rng.integers(0, 3, 500)
+    found = tree_search._left_sums(tree_search.joint_codes(codes, SLOTS), codes, SLOTS, [x], np.arange(500), at, 3)[0]
+    for node in range(3):
+        for slot in range(11):
+            assert found[node, slot] == x[(at == node) & _goes_left(codes, slot)].sum()
