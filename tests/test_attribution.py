@@ -104,3 +104,19 @@ def test_linear_attribution_sums_to_margin_gap(spark):
         got[r["id"]] += r["contribution"]
     assert got["a"] == pytest.approx(0.5 * (1 - 2) - 2.0 * (2 - 0.5))
     assert got["b"] == pytest.approx(0.5 * (3 - 2) - 2.0 * (-1 - 0.5))
+
+
+@pytest.mark.parametrize("cells", [4096, 12])
+def test_tabulated_leaves_explain_like_single_ones(monkeypatch, cells):
+    monkeypatch.setattr(attribution, "MAX_CELLS", cells)
+    rng = np.random.default_rng(5)
+    leaves = []
+    for _ in range(80):
+        features = np.sort(rng.choice(5, rng.integers(0, 5), replace=False))
+        conds = [[(float(t), bool(rng.integers(2))) for t in rng.integers(0, 4, rng.integers(1, 3))] for _ in features]
+        leaves.append({"value": rng.normal(), "features": features, "z": rng.random(len(features)), "conds": conds})
+    x = rng.integers(-1, 6, (300, 6)) / 1.0  # many values are thresholds themselves
+    tables = attribution.LeafTables(leaves)
+    assert bool(tables.direct) == (cells == 12)
+    assert 0 < len(tables.tables) < 80 - len(tables.direct)
+    np.testing.assert_allclose(tables.explain(x), attribution.explain_matrix(x, leaves), atol=1e-12)
