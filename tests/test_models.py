@@ -111,3 +111,17 @@ def test_search_resumes_from_saved_fits(spark, data_root):
         folds = [x for x in r["fold_scores"] if x is not None]
         assert r["cv_average_precision"] == pytest.approx(sum(folds) / len(folds))
         assert json.loads(r["params"])["C"] > 0
+
+
+def test_fold_rates_take_one_pass(spark):
+    labels = [i % 3 == 0 or i > 9 for i in range(13)]
+    ranked = spark.createDataFrame(list(enumerate(labels)), "rank int, label boolean")
+    bounds = models._fold_bounds(13)
+    tracker, group = spark.sparkContext.statusTracker(), "fold-rates"
+    spark.sparkContext.setJobGroup(group, group)
+    found = models._fold_rates(ranked, bounds)
+    jobs = tracker.getJobIdsForGroup(group)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == [sum(labels[lo:lo + m]) / m for lo, m in bounds]
+    assert 0 < len(jobs) < len(bounds)
+    assert models._fold_rates(ranked, models._fold_bounds(3)) == []
