@@ -25,6 +25,9 @@ from riskframe.llm.common import Memo, slices, texts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+MEMO_BYTES = 96_000_000  # holds the distinct pre-tokens of a usual task, so that each is merged once
+
+
 class PerfectHash:
     """Maps each of n known keys to its own slot of n, by hash and displace.
 
@@ -84,7 +87,7 @@ class ByteBpe:
         self.known = PerfectHash(list(self.ranks))
         self.ids = np.fromiter(self.ranks.values(), np.uint32, len(self.ranks))
         self.split = regex.compile(SPLIT)
-        self.memo = Memo(self._encode_pieces)
+        self.memo = Memo(self._encode_pieces, MEMO_BYTES)
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one pre-token: the adjacent pair of lowest rank merges first, the leftmost of equals."""
