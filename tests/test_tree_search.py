@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 
@@ -147,3 +149,12 @@ def test_joined_columns_give_the_sums_of_single_ones():
     for node in range(3):
         for slot in range(11):
             assert found[node, slot] == x[(at == node) & _goes_left(codes, slot)].sum()
+
+
+def test_shared_rows_need_no_package_on_the_executors(spark, monkeypatch):
+    sent, share = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(pickle.dumps(value)) or share(value))
+    train = spark.createDataFrame([("a", 0, True, [0, 4, 8]), ("b", 1, False, [1, 5, 9])], "nct_id string, rank long, label boolean, codes array<short>")
+    params = {"n_estimators": 2, "max_depth": 2, "min_samples_leaf": 1, "max_features": "sqrt"}
+    assert tree_search.fit_models(train, SLOTS, [(Trial("forest", 0, params), 2)], 2, 1.0).count() == 1
+    assert sent and not any(b"riskframe" in value for value in sent)
