@@ -15,21 +15,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 from tokenizers.models import BPE
 
-from riskframe.llm.common import Memo, byte_texts, slices, texts
+from riskframe.llm.common import slices, texts
 
 # Lower-case Latin letters that normalising leaves alone, with an optional comma or full stop.
 PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([,.]?)")
 
+TEXT_BYTES = 5_000_000  # texts whose words are looked up together; bounds the memory of a task
+WORDS_AT_ONCE = 8_000
+
 
 class WordTokenizer:
     """Ids of white-space separated words; the tokenizer drops white space, so words are independent.
 
-    Plain words skip the normalising and splitting rules, which would return them unchanged.
+    Each distinct word of a batch of texts is encoded once.  Plain words skip the normalising and splitting rules, which would return them unchanged.
     """
 
     def __init__(self, definition: bytes):
@@ -43,13 +47,11 @@ class WordTokenizer:
         self.is_end = np.zeros(self.full.get_vocab_size() + 1, bool)
         self.is_end[ends] = True
         self.marks = {"": b"", **{m: self._full([m])[0] for m in ",."}}
-        self.memo = Memo(self._encode_words)
 
     def _full(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.full.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        strings = b"\n".join(words).decode().split("\n") if words else []
+    def _encode_words(self, strings: list[str]) -> list[bytes]:
         plain = [PLAIN.fullmatch(s) for s in strings]
         rest = iter(self._full([s for s, m in zip(strings, plain) if not m]))
         stems = [m[1] for m in plain if m]
@@ -61,11 +63,19 @@ class WordTokenizer:
         parts = iter([flat[4 * a:4 * b] for a, b in zip(starts, stops)])
         return [next(parts) + self.marks[m[2]] if m else next(rest) for m in plain]
 
-    def encode_batch(self, batch: list[bytes]) -> list[bytes]:
-        """Ids of UTF-8 texts.  Letters A-Z are lowered first, as the tokenizer would, except near special strings."""
-        split = [(t if b"<|" in t else t.lower()).split() for t in batch]
-        self.memo.learn(w for own in split for w in own)
-        return [b"".join(map(self.memo.__getitem__, own)) for own in split]
+    def encode_batch(self, batch: pa.Array) -> list[bytes]:
+        """Ids of texts.  Letters A-Z are lowered first, as the tokenizer would, except near special strings."""
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(batch, "<|"), batch, pc.ascii_lower(batch)))
+        words = split.flatten().dictionary_encode()
+        known = [pa.array(self._encode_words(words.dictionary.slice(k, WORDS_AT_ONCE).to_pylist()), pa.large_binary())
+                 for k in range(0, len(words.dictionary), WORDS_AT_ONCE)]
+        if not known:
+            return []
+        _, ends, ids = pa.concat_arrays(known).take(words.indices).buffers()
+        # The ids of all words now lie one after another, so those of a text are one stretch.
+        bounds = np.frombuffer(ends, np.int64)[np.asarray(split.offsets) - split.offsets[0].as_py()].tolist()
+        held = memoryview(ids)
+        return [bytes(held[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -93,9 +103,9 @@ def pack_documents(df: DataFrame, tokenizer_file: str, end_id: int = 2, longest:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition.value)
-        for batch in slices(batches, 2_000_000):
+        for batch in slices(batches, TEXT_BYTES):
             rows, starts, lengths, pieces, totals = [], [], [], [], []
-            for row, ids in enumerate(tokenizer.encode_batch(byte_texts(batch))):
+            for row, ids in enumerate(tokenizer.encode_batch(batch.column("text"))):
                 ids, at = ids + end, 0
                 for length in piece_lengths(len(ids) // 4, longest):
                     rows.append(row)
@@ -108,7 +118,6 @@ def pack_documents(df: DataFrame, tokenizer_file: str, end_id: int = 2, longest:
                 [batch.column("doc_id").take(pa.array(rows)), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
                  pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
                 ["doc_id", "start", "length", "ids", "doc_tokens"])
-        tokenizer.memo.clear()  # workers outlive their tasks
 
     rows = texts(df, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -63,6 +64,18 @@ def test_packed_pieces_rebuild_every_document(spark, folder):
         assert zlib.crc32(ids) == zlib.crc32(b"".join(found[s] for s in sorted(found)))
 
 
+def test_each_distinct_word_of_a_batch_is_encoded_once(folder, monkeypatch):
+    with open(os.path.join(folder, "word_bpe_49k.json"), "rb") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    asked, encode = [], tokenizer._encode_words
+    monkeypatch.setattr(tokenizer, "_encode_words", lambda words: asked.extend(words) or encode(words))
+    texts = pa.array([" ".join(f"w{i}" for i in range(start, start + 40_000)) for start in (0, 40_000, 0)])
+    first, _, again = tokenizer.encode_batch(texts)
+    assert first == again
+    assert sorted(asked) == sorted(f"w{i}" for i in range(80_000))
+    assert tokenizer.encode_batch(pa.array(["", " ", "\n"])) == [b"", b"", b""]
+
+
 def test_piece_lengths():
     assert packing.piece_lengths(1, 4096) == [1]
     assert packing.piece_lengths(4096 * 2 + 5, 4096) == [4096, 4096, 4, 1]
